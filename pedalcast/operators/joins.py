@@ -1,0 +1,21 @@
+"""Joins against a side whose size must be checked before it is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a per-file or per-day side may have and still be broadcast.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when it is proven to
+    hold at most ``max_rows`` rows; otherwise leave a shuffle join to the planner.
+
+    The check counts ``small`` (one job).  ``small`` should be cheap to recompute or
+    already reduced, e.g. one row per file or per day.
+    """
+    limited = small.limit(max_rows + 1).count()
+    side = F.broadcast(small) if limited <= max_rows else small
+    return big.join(side, on, how)
