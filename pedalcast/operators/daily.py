@@ -120,7 +120,11 @@ def daily_results(trips: DataFrame) -> dict[str, DataFrame]:
     Keys: ``avg`` (day, avg_duration_sec), ``count`` (day, trip_count),
     ``top_start`` (day, station, trip_count), ``top3`` (day, rank, station, visit_count).
     """
-    agg = daily_aggregates(trips)
+    return results_from_aggregates(daily_aggregates(trips))
+
+
+def results_from_aggregates(agg: DataFrame) -> dict[str, DataFrame]:
+    """:func:`daily_results` from :func:`daily_aggregates` output (or sums of it)."""
     totals = agg.where(F.col("kind") == _TOTAL).select(
         "day", (F.col("duration_sum") / F.col("n")).alias("avg_duration_sec"), F.col("n").alias("trip_count")
     )
@@ -140,7 +144,12 @@ def daily_summary(trips: DataFrame) -> DataFrame:
     ``day, avg_duration_sec, trip_count, top_start_station, top_start_count, top_stations``.
 
     ``top_start_*`` are null and ``top_stations`` is empty for a day without them."""
-    res = daily_results(trips)
+    return summary_from_aggregates(daily_aggregates(trips))
+
+
+def summary_from_aggregates(agg: DataFrame) -> DataFrame:
+    """:func:`daily_summary` from :func:`daily_aggregates` output (or sums of it)."""
+    res = results_from_aggregates(agg)
     top_start = res["top_start"].select(
         "day", F.col("station").alias("top_start_station"), F.col("trip_count").alias("top_start_count")
     )
@@ -205,3 +214,48 @@ def running_daily_totals(trips: DataFrame, order_col: str = "row_no", chunk_rows
         n.cast("bigint").alias("trip_count"),
         ((F.col("_s") + F.col("_os")) / n).alias("avg_duration_sec"),
     )
+
+
+def late_arrivals_by_day(trips: DataFrame, order=("append_ts", "msg_id"), chunk_seconds: int = 3600) -> DataFrame:
+    """``day, trip_count, late_trips`` where a trip is late when some trip with a
+    greater day (text order) was delivered before it, in ``order``.
+
+    The "greatest day delivered so far" is a running maximum over the whole
+    delivery order.  Deliveries are cut into ``chunk_seconds`` windows of the first
+    ordering column: the running maximum is taken within each window, combined
+    with the maximum of all earlier windows (one small row per window), so no task
+    holds more than one window of deliveries.
+    """
+    first, *rest = order
+    chunk = F.floor(F.unix_micros(F.col(first)) / F.lit(chunk_seconds * 1_000_000))
+    rows = trips.select(*order, "day", chunk.alias("_chunk"))
+    before_in_chunk = Window.partitionBy("_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = rows.withColumn("_seen", F.max("day").over(before_in_chunk))
+    per_chunk = rows.groupBy("_chunk").agg(F.max("day").alias("_chunk_max"))
+    # One row per delivery window; the global order over windows is small.
+    earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_chunk.select("_chunk", F.max("_chunk_max").over(earlier).alias("_prior"))
+    joined = ranked.join(prior, "_chunk")
+    seen = F.greatest(F.col("_seen"), F.col("_prior"))
+    return joined.groupBy("day").agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        F.count_if(F.coalesce(seen > F.col("day"), F.lit(False))).alias("late_trips"),
+    )
+
+
+def totals_by_delivery(trips: DataFrame, batch_col: str) -> DataFrame:
+    """``<batch_col>, day, trip_count, avg_duration_sec``: what a running daily count
+    and average emit when each value of ``batch_col`` is one micro-batch, in order.
+    One row per (batch, day) the batch touched, with the day's totals over all
+    batches up to and including it.
+
+    Trips are first folded to one row per (batch, day); the running sums then run
+    per day over at most one row per batch."""
+    per_batch = trips.groupBy(batch_col, "day").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("duration_sec").alias("_s")
+    )
+    upto = Window.partitionBy("day").orderBy(batch_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    n = F.sum("_n").over(upto)
+    return per_batch.select(
+        batch_col, "day", n.cast("bigint").alias("trip_count"), (F.sum("_s").over(upto) / n).alias("avg_duration_sec")
+    )
