@@ -114,31 +114,6 @@ def daily_aggregates(trips: DataFrame) -> DataFrame:
     )
 
 
-def daily_results(trips: DataFrame) -> dict[str, DataFrame]:
-    """The four daily results from one aggregation pass.
-
-    Keys: ``avg`` (day, avg_duration_sec), ``count`` (day, trip_count),
-    ``top_start`` (day, station, trip_count), ``top3`` (day, rank, station, visit_count).
-    """
-    return results_from_aggregates(daily_aggregates(trips))
-
-
-def results_from_aggregates(agg: DataFrame) -> dict[str, DataFrame]:
-    """:func:`daily_results` from :func:`daily_aggregates` output (or sums of it)."""
-    totals = agg.where(F.col("kind") == _TOTAL).select(
-        "day", (F.col("duration_sum") / F.col("n")).alias("avg_duration_sec"), F.col("n").alias("trip_count")
-    )
-    starts = agg.where(F.col("kind") == _START).select("day", "station", F.col("n").alias("trip_count"))
-    visits = agg.where(F.col("kind") == _VISIT).select("day", "station", F.col("n").alias("visit_count"))
-    return {
-        "totals": totals,
-        "avg": totals.select("day", "avg_duration_sec"),
-        "count": totals.select("day", "trip_count"),
-        "top_start": top_start_station_by_day(starts),
-        "top3": top_stations_by_day(visits, 3),
-    }
-
-
 def daily_summary(trips: DataFrame) -> DataFrame:
     """One row per day with all four results:
     ``day, avg_duration_sec, trip_count, top_start_station, top_start_count, top_stations``.
@@ -147,25 +122,30 @@ def daily_summary(trips: DataFrame) -> DataFrame:
     return summary_from_aggregates(daily_aggregates(trips))
 
 
-def summary_from_aggregates(agg: DataFrame) -> DataFrame:
-    """:func:`daily_summary` from :func:`daily_aggregates` output (or sums of it)."""
-    res = results_from_aggregates(agg)
-    top_start = res["top_start"].select(
-        "day", F.col("station").alias("top_start_station"), F.col("trip_count").alias("top_start_count")
-    )
-    top3 = ranked_list(res["top3"], "visit_count")
-    return (
-        res["totals"]
-        .join(top_start, "day", "left")
-        .join(top3, "day", "left")
-        .select(
-            "day",
-            "avg_duration_sec",
-            "trip_count",
-            "top_start_station",
-            "top_start_count",
-            F.coalesce(F.col("top_stations"), F.array().cast(_TOP_STATIONS)).alias("top_stations"),
-        )
+def summary_from_aggregates(agg: DataFrame, k: int = 3) -> DataFrame:
+    """:func:`daily_summary` from :func:`daily_aggregates` output (or sums of it).
+
+    One linear plan with no join: rank stations within each (day, kind), keep the
+    day's totals row, its best start station and its ``k`` best visited stations,
+    and fold those few rows into one row per day.  Every step after the first
+    aggregation works on at most one row per (day, station)."""
+    order = Window.partitionBy("day", "kind").orderBy(F.col("n").desc(), F.col("station").asc())
+    ranked = agg.withColumn("_rank", F.row_number().over(order))
+    kind = F.col("kind")
+    kept = ranked.where(
+        (kind == _TOTAL) | ((kind == _START) & (F.col("_rank") == 1)) | ((kind == _VISIT) & (F.col("_rank") <= k))
+    )
+    visits = F.array_sort(
+        F.collect_list(F.when(kind == _VISIT, F.struct("_rank", "station", F.col("n").alias("count"))))
+    )
+    return kept.groupBy("day").agg(
+        F.max(F.when(kind == _TOTAL, F.col("duration_sum") / F.col("n"))).alias("avg_duration_sec"),
+        F.max(F.when(kind == _TOTAL, F.col("n"))).alias("trip_count"),
+        F.max(F.when(kind == _START, F.col("station"))).alias("top_start_station"),
+        F.max(F.when(kind == _START, F.col("n"))).alias("top_start_count"),
+        F.transform(visits, lambda x: F.struct(x["station"].alias("station"), x["count"].alias("count")))
+        .cast(_TOP_STATIONS)
+        .alias("top_stations"),
     )
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.functions import not_blank, or_empty
-from pedalcast.operators.daily import ranked_list
 from pedalcast.schema import (
     AVG_TOPIC,
     COUNT_TOPIC,
@@ -41,29 +40,44 @@ def fan_out(messages: DataFrame, topics=INGEST_TOPICS) -> DataFrame:
     return messages.select(topic, *messages.columns)
 
 
-def encode_results(results: dict[str, DataFrame]) -> DataFrame:
-    """``topic, key, value`` messages for the four daily results, keyed by day,
-    with the wire field names.  ``results`` is :func:`daily_results` output."""
-    avg = results["avg"].select(
-        F.lit(AVG_TOPIC).alias("topic"),
-        F.col("day").alias("key"),
-        F.to_json(F.struct("day", F.col("avg_duration_sec").alias("avgTripDurationSec"))).alias("value"),
-    )
-    count = results["count"].select(
-        F.lit(COUNT_TOPIC).alias("topic"),
-        F.col("day").alias("key"),
-        F.to_json(F.struct("day", F.col("trip_count").alias("tripCount"))).alias("value"),
-    )
-    top_start = results["top_start"].select(
-        F.lit(TOP_START_TOPIC).alias("topic"),
-        F.col("day").alias("key"),
-        F.to_json(
-            F.struct("day", F.col("station").alias("topStartStation"), F.col("trip_count").alias("tripCount"))
-        ).alias("value"),
+def encode_results(summary: DataFrame) -> DataFrame:
+    """``topic, key, value`` messages for the four daily results, keyed by day, with
+    the wire field names, from a :func:`~pedalcast.operators.daily.daily_summary`.
+
+    Each summary row yields its average and count messages, a busiest-start-station
+    message when the day has one and a top-stations message when it has visits;
+    a generator emits them, so the summary is computed once."""
+    day = F.col("day")
+    msgs = F.array(
+        F.struct(
+            F.lit(AVG_TOPIC).alias("topic"),
+            F.to_json(F.struct(day, F.col("avg_duration_sec").alias("avgTripDurationSec"))).alias("value"),
+        ),
+        F.struct(
+            F.lit(COUNT_TOPIC).alias("topic"),
+            F.to_json(F.struct(day, F.col("trip_count").alias("tripCount"))).alias("value"),
+        ),
+        F.when(
+            F.col("top_start_station").isNotNull(),
+            F.struct(
+                F.lit(TOP_START_TOPIC).alias("topic"),
+                F.to_json(
+                    F.struct(
+                        day,
+                        F.col("top_start_station").alias("topStartStation"),
+                        F.col("top_start_count").alias("tripCount"),
+                    )
+                ).alias("value"),
+            ),
+        ),
+        F.when(
+            F.size("top_stations") > 0,
+            F.struct(
+                F.lit(TOP3_TOPIC).alias("topic"),
+                F.to_json(F.struct(day, F.col("top_stations").alias("topStations"))).alias("value"),
+            ),
+        ),
     )
-    top3 = ranked_list(results["top3"], "visit_count").select(
-        F.lit(TOP3_TOPIC).alias("topic"),
-        F.col("day").alias("key"),
-        F.to_json(F.struct("day", F.col("top_stations").alias("topStations"))).alias("value"),
+    return summary.select(day.alias("key"), F.inline(F.filter(msgs, lambda m: m.isNotNull()))).select(
+        "topic", "key", "value"
     )
-    return avg.unionByName(count).unionByName(top_start).unionByName(top3)

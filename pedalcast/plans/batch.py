@@ -66,7 +66,7 @@ def daily_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def result_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four daily results over raw trip records as ``topic, key, value`` messages."""
-    return messages.encode_results(daily.daily_results(valid_trip_rows(spark, data_dir)))
+    return messages.encode_results(daily.daily_summary(valid_trip_rows(spark, data_dir)))
 
 
 def daily_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def rejected_trip_messages_frame(spark: SparkSession, data_dir: str) -> DataFram
 
 def topic_daily_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four daily results over every Topic1 message, as ``topic, key, value``."""
-    return messages.encode_results(daily.daily_results(valid_trips(spark, data_dir)))
+    return messages.encode_results(daily.daily_summary(valid_trips(spark, data_dir)))
 
 
 def stream_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ def test_separate_results_agree_with_summary(spark):
 
 def test_result_messages(spark):
     valid = trips.valid(trips.classify_trip_rows(csv.conform(golden_lines(spark))))
-    msgs = {(r.topic, r.key): r.value for r in messages.encode_results(daily.daily_results(valid)).collect()}
+    msgs = {(r.topic, r.key): r.value for r in messages.encode_results(daily.daily_summary(valid)).collect()}
     assert msgs[("lab4-avg-duration-by-day", "2019-10-01")] == '{"day":"2019-10-01","avgTripDurationSec":550.0}'
     assert msgs[("lab4-trip-count-by-day", "2019-10-01")] == '{"day":"2019-10-01","tripCount":6}'
     assert msgs[("lab4-top-start-station-by-day", "2019-10-01")] == (
