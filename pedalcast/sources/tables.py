@@ -37,10 +37,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's default parallelism when its scan
+    produced fewer splits than that (a table written as one large row group is
+    read by one task); a scan that is already split is left as it is."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, columns=None) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, keeping ``columns`` when given."""
     df = spark.read.parquet(table_path(data_dir, name))
-    return df.select(*columns) if columns else df
+    return spread(df.select(*columns) if columns else df)
 
 
 def trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
