@@ -10,8 +10,9 @@ restart resumes from its committed input positions and state:
     Running counts per (day, station) kept in Spark's state store and emitted in
     update mode as absolute counts.  Spark cannot aggregate an aggregation in a
     stream, so the second level runs in ``foreachBatch``: the batch's updated
-    counts replace their entries in a snapshot of all current counts, written
-    under the batch id, and only the days the batch touched are re-ranked.
+    counts replace their entries in a snapshot of all current counts (two
+    alternating slots under the query's checkpoint), and only the days the batch
+    touched are re-ranked.
 
 Every micro-batch writes its updates under ``<out>/<topic>/batch_id=<N>``,
 replacing that folder, so a retried batch leaves the same output.  The answer
@@ -122,14 +123,16 @@ def _start_ranked(valid: DataFrame, result: str, out_dir: str, checkpoint: str,
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         updated = batch.select("day", "station", "n")
-        previous = _read_snapshot(spark, f"{snapshots}/batch_id={batch_id - 1}")
+        # Two snapshot slots alternate: batch N reads slot (N-1) % 2 and replaces slot
+        # N % 2, so a retried batch reads the same input and storage stays at two snapshots.
+        previous = _read_snapshot(spark, f"{snapshots}/slot={(batch_id - 1) % 2}") if batch_id > 0 else None
         if previous is None:
             current = updated
         else:
             # Each update carries a station's absolute count and replaces its entry.
             current = previous.join(updated.select("day", "station"), ["day", "station"], "left_anti").unionByName(updated)
-        _write(current, f"{snapshots}/batch_id={batch_id}")
-        current = spark.read.parquet(f"{snapshots}/batch_id={batch_id}")
+        _write(current, f"{snapshots}/slot={batch_id % 2}")
+        current = spark.read.parquet(f"{snapshots}/slot={batch_id % 2}")
         touched = updated.select("day").distinct()
         of_touched = current.join(touched, "day", "left_semi")
         if result == "top_start":
