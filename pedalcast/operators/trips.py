@@ -58,7 +58,8 @@ def _pin(df: DataFrame, *exprs: Column) -> DataFrame:
 
 
 def _classify(df: DataFrame, start: Column, tripduration: Column, from_name: Column, to_name: Column,
-              pre_reason: Column | None, drop: list[str]) -> DataFrame:
+              pre_reason: Column | None) -> DataFrame:
+    """Pin the parsed fields next to ``df``'s columns and add ``reason``."""
     text = duration_text(tripduration)
     df = _pin(
         df,
@@ -81,7 +82,8 @@ def _classify(df: DataFrame, start: Column, tripduration: Column, from_name: Col
     )
     if pre_reason is not None:
         reason = F.coalesce(F.col("_pre"), reason)
-    keep = [c for c in df.columns if not c.startswith("_") and c not in drop and c not in ("day", "from_station", "to_station")]
+    parsed = ("day", "from_station", "to_station")
+    keep = [c for c in df.columns if not c.startswith("_") and c not in parsed]
     return df.select(
         *keep,
         "day",
@@ -103,7 +105,7 @@ def classify_messages(messages: DataFrame, value_col: str = "value") -> DataFram
         trip.isNull() | trip[_CORRUPT].isNotNull(), F.lit("malformed")
     )
     return _classify(
-        parsed, trip["start_time"], trip["tripduration"], trip["from_station_name"], trip["to_station_name"], pre, []
+        parsed, trip["start_time"], trip["tripduration"], trip["from_station_name"], trip["to_station_name"], pre
     )
 
 
@@ -116,7 +118,6 @@ def classify_trip_rows(rows: DataFrame) -> DataFrame:
         F.col("from_station_name"),
         F.col("to_station_name"),
         None,
-        [],
     )
 
 
@@ -155,5 +156,3 @@ def endpoints(trips: DataFrame, keep=("day",)) -> DataFrame:
     )
     return both.select(*keep, F.inline(visits))
 
-
-PARSED_COLUMNS = ("day", "duration_sec", "from_station", "to_station")
