@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalcast.llm import byte_bpe, sharding, token_files
+from pedalcast.llm import byte_bpe, language, quality, sharding, simhash_dedup, token_files
 from pedalcast.session import work_dir
 from pedalcast.sources.tables import table_path
 
@@ -27,6 +27,11 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def fold(folds: int) -> Column:
+    """A document's fold: the checksum of its id, written as text, modulo ``folds``."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def record_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every document to one of 24 shards by its id, and to one of 25 for comparison."""
     manifest = sharding.shard_manifest(documents(spark, data_dir), [1.0] * 24)
@@ -53,3 +58,26 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality by a model that never saw the labels or texts of one fold in five."""
+    docs, learn = documents(spark, data_dir), fold(5) != 0
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    model = quality.fit(docs.where(learn), labels.where(learn))
+    scored = docs.select("doc_id", (~learn).alias("held_out"), quality.score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents whose fingerprints over three-word shingles link within three bits."""
+    groups = simhash_dedup.near_duplicates(documents(spark, data_dir), shingle=3, radius=3)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name every document's main language by a model that never saw one fold in three."""
+    docs, learn = documents(spark, data_dir), fold(3) != 1
+    model = language.fit(docs.where(learn))
+    found = docs.select("doc_id", (~learn).alias("held_out"), language.identify(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", F.size("found.span_lang").alias("n_spans"))
