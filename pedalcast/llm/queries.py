@@ -10,7 +10,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalcast.llm import byte_bpe, language, quality, sharding, simhash_dedup, token_files
+from pedalcast.llm import (
+    byte_bpe,
+    decontamination,
+    language,
+    quality,
+    sharding,
+    simhash_dedup,
+    substring_dedup,
+    syncmers,
+    token_files,
+)
 from pedalcast.session import work_dir
 from pedalcast.sources.tables import table_path
 
@@ -81,3 +91,33 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.fit(docs.where(learn))
     found = docs.select("doc_id", (~learn).alias("held_out"), language.identify(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", F.size("found.span_lang").alias("n_spans"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut passages of 20 words or more that repeat earlier text from all documents, and hash what is left."""
+    cut = substring_dedup.remove_repeats(documents(spark, data_dir).select("doc_id", "text"), window=20)
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the benchmark items that each document holds, wholly or nearly, with where they stand."""
+    return decontamination.find_leaks(documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "benchmark")))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document, compare it with the next one, and with itself after an edit.
+
+    The edit puts the beginning of the next document in place of the last half.
+    """
+    docs = documents(spark, data_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    prints = syncmers.with_next(docs, ["text"], {"print": syncmers.fingerprint(F.col("text"))})
+    n = F.char_length("text")
+    half = F.floor(n / 2).cast("int")
+    edited = prints.select("doc_id", n.cast("long").alias("n_chars"), "print", "next_print", F.concat(F.left("text", n - half), F.left("next_text", half)).alias("edited"))
+    both = edited.select("*", syncmers.fingerprint(F.col("edited")).alias("edited_print"))
+    return both.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        syncmers.as_text(F.col("print")).alias("fingerprint"), syncmers.as_text(F.col("edited_print")).alias("edited_fingerprint"),
+        syncmers.likeness(F.col("print"), F.col("edited_print")).alias("near_edited"), syncmers.likeness(F.col("print"), F.col("next_print")).alias("near_next"),
+    )
