@@ -14,6 +14,7 @@ from pedalcast.llm import (
     byte_bpe,
     decontamination,
     language,
+    pitman_yor,
     quality,
     sharding,
     simhash_dedup,
@@ -121,3 +122,11 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         syncmers.as_text(F.col("print")).alias("fingerprint"), syncmers.as_text(F.col("edited_print")).alias("edited_fingerprint"),
         syncmers.likeness(F.col("print"), F.col("edited_print")).alias("near_edited"), syncmers.likeness(F.col("print"), F.col("next_print")).alias("near_next"),
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a language model that learns from six folds in seven."""
+    docs, held_out = documents(spark, data_dir), fold(7) == 2
+    model = pitman_yor.fit(docs.where(~held_out))
+    scored = pitman_yor.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -15,7 +15,6 @@ they come, and all but the first lose what repeats.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -23,61 +22,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pedalcast.llm.word_hashes import run_hashes, word_hashes
+
 #: Text in a reference block, and passages in a part of the index, on average: what one task holds.
 BLOCK_BYTES = 12_000_000
 PART_PASSAGES = 2_000_000
 #: Keys sampled per block to place the borders between blocks.
 SAMPLE = 50
-#: Bytes of text that are hashed at a time.
-BYTES_AT_ONCE = 1 << 20
-
-_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
-_CODE = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64)
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
-
-
-@lru_cache(maxsize=2)
-def _powers(base: int, size: int) -> np.ndarray:
-    powers = np.full(size, base, np.uint64)
-    powers[0] = 1
-    return np.multiply.accumulate(powers)
-
-
-def _run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of ``values[start:end]`` for each run: differences of one running polynomial sum."""
-    size = 1 << max(20, len(values).bit_length())
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * _powers(_BASE, size)[: len(values)])])
-    mixed = (sums[ends] - sums[starts]) * _powers(_INVERSE, size)[starts]
-    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return mixed ^ (mixed >> np.uint64(32))
 
 
 class _Passages:
     """Words and passages of a block's documents, in order."""
 
     def __init__(self, texts: list[bytes], window: int):
-        words, passages, starts, ends, done = [], [], [], [], 0
-        borders = np.cumsum([len(x) for x in texts]) // BYTES_AT_ONCE
-        for group in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(borders)) + 1):
-            some = [texts[i] for i in group]
-            data = np.frombuffer(b"\n".join([b"", *some, b""]), np.uint8)
-            space = _SPACE[data]
-            change = np.flatnonzero(space[1:] != space[:-1]) + 1
-            start, end = change[::2], change[1::2]
-            offsets = np.cumsum([1, *(len(x) + 1 for x in some)])
-            counts = np.diff(np.searchsorted(start, offsets))
-            hashes = _run_hashes(_CODE[data], start, end)
-            room = np.repeat(np.cumsum(counts), counts) - np.arange(len(start))
+        words, passages, starts, offsets, done = [], [], [], [], 0
+        for counts, places, hashes in word_hashes(texts):
+            room = np.repeat(np.cumsum(counts), counts) - np.arange(len(hashes))
             at = np.flatnonzero(room >= window)
-            passages.append(_run_hashes(hashes, at, at + window))
+            passages.append(run_hashes(hashes, at, at + window))
             starts.append(at + done)
-            ends.append((start - np.repeat(offsets[:-1], counts)).astype(np.int64))
+            offsets.append(places)
             words.append(counts)
-            done += len(start)
-        join = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, kind)
+            done += len(hashes)
+
+        def join(parts: list[np.ndarray], kind: type) -> np.ndarray:
+            return np.concatenate(parts) if parts else np.zeros(0, kind)
+
         #: Words per document; where each word starts in its text; passages and their first words.
-        self.counts, self.offsets = join(words, np.int64), join(ends, np.int64)
+        self.counts, self.offsets = join(words, np.int64), join(offsets, np.int64)
         self.hashes, self.first_words = join(passages, np.uint64), join(starts, np.int64)
 
 
