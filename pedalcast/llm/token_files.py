@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 #: A block closes at this many ids (a longer document has a block to itself).
 BLOCK_IDS = 2_000_000
 #: Distinct words whose ids a worker remembers before it starts afresh.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 400_000
 SELECT_EVERY = 64
 
 
@@ -81,7 +81,7 @@ def _words(tokenizer_json: str, width: str) -> _WordIds:
 
 
 class _WordIds(dict):
-    """Ids of single words. The tokenizer must drop white space, so that words don't interact."""
+    """Ids of single words in UTF-8. The tokenizer must drop white space, so that words don't interact."""
 
     def __init__(self, tokenizer_json: str, width: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
@@ -90,13 +90,13 @@ class _WordIds(dict):
         self.tokenizer, self.width = Tokenizer.from_str(tokenizer_json), width
         self.tokenizer.encode_special_tokens = True
 
-    def learn(self, texts: list[str]) -> None:
+    def learn(self, texts: list[bytes]) -> None:
         if len(self) > CACHED_WORDS:
             self.clear()
         new = list({word for text in texts for word in set(text.split())} - self.keys())
         for start in range(0, len(new), 10_000):
             some = new[start : start + 10_000]
-            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            encoded = self.tokenizer.encode_batch_fast([word.decode() for word in some], add_special_tokens=False)
             self.update((word, np.array(e.ids, self.width).tobytes()) for word, e in zip(some, encoded))
 
 
@@ -126,7 +126,7 @@ def write_token_files(
         part, first, size, keys, ids = TaskContext.get().partitionId(), 0, 0, [], []
         for batch in batches:
             for start in range(0, len(batch), 500):
-                some = batch["text"].iloc[start : start + 500].tolist()
+                some = [text.encode() for text in batch["text"].iloc[start : start + 500]]
                 words.learn(some)
                 for doc_key, body in zip(batch["key"].iloc[start : start + 500], some):
                     encoded = b"".join([*map(words.__getitem__, body.split()), end])
