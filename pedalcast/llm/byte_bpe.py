@@ -25,7 +25,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Distinct text chunks whose ids a worker remembers before it starts afresh.
-CACHED_CHUNKS = 500_000
+CACHED_CHUNKS = 300_000
 _SPACES = re.compile(r"\s\s")
 _NEVER = 1 << 62
 
@@ -80,7 +80,7 @@ class PrefixEncoder:
                 a_taken, a = a, a_halves[1]
             else:
                 break
-        if len(self._apart) >= 2_000_000:
+        if len(self._apart) >= 500_000:
             self._apart.clear()
         self._apart[left, right] = apart
         return apart
@@ -122,6 +122,11 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines()) if token}
 
 
+@functools.lru_cache(maxsize=2)
+def _tokens(content: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in parse_ranks(content).items()}
+
+
 @functools.lru_cache(maxsize=2)
 def _encoder(content: bytes) -> PrefixEncoder:
     return PrefixEncoder(parse_ranks(content))
@@ -187,7 +192,7 @@ def decoder(rank_file: bytes) -> Callable[[str | Column], Column]:
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = _encoder(rank_file).token
+        token = _tokens(rank_file)
         for rows in batches:
             yield pd.Series(
                 [b"".join(map(token.__getitem__, np.frombuffer(ids or b"", "<u4").tolist())) for ids in rows],
