@@ -10,6 +10,7 @@ from pedalcast.functions.columns import (
     not_blank,
     or_empty,
     split_csv_line,
+    utc_date,
 )
 
 __all__ = [
@@ -21,4 +22,5 @@ __all__ = [
     "not_blank",
     "or_empty",
     "split_csv_line",
+    "utc_date",
 ]

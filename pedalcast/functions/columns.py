@@ -27,10 +27,10 @@ DECIMAL_NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[dDfF]?
 # Leading or trailing characters at or below U+0020, which String.trim() removes.
 _OUTER_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
 
-# One CSV field after a comma: a double-quoted field with doubled inner quotes, or
-# any run of non-commas.  The line is prefixed with a comma so every match is non-empty.
-_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
-_QUOTED = r'^"(?:[^"]|"")*"$'
+# One CSV field after a comma: stretches outside quotes without a comma, and quoted
+# stretches (the last one may lack its end).  The line is prefixed with a comma so every
+# match is non-empty; possessive quantifiers keep the stack flat however long a field is.
+_CSV_FIELD = r',((?:[^",]++|"[^"]*+(?:"|$))*+)'
 
 
 def _col(c: Column | str) -> Column:
@@ -58,6 +58,11 @@ def day_of(start_time: Column | str) -> Column:
     return F.when(F.length(s) >= 10, F.substring(s, 1, 10))
 
 
+def utc_date(timestamp: Column | str) -> Column:
+    """The calendar date in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(timestamp)) / F.lit(86_400_000_000)).cast("int"))
+
+
 def duration_text(tripduration: Column | str) -> Column:
     """``tripduration`` with commas removed and outer control/space characters trimmed."""
     no_commas = F.regexp_replace(_col(tripduration), ",", "")
@@ -89,7 +94,7 @@ def split_csv_line(line: Column | str) -> Column:
     return F.transform(
         raw,
         lambda f: F.when(
-            f.rlike(_QUOTED),
+            f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
             F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
         ).otherwise(f),
     )

@@ -5,8 +5,8 @@ Input is a DataFrame of lines ``file_name, line_no, line`` where ``line_no`` 0 i
 the file's header and data lines count from 1 (see
 :func:`pedalcast.sources.csv_files.read_csv_lines` for files on disk).  Splitting
 is a JVM regular expression, so the per-line work stays inside whole-stage
-codegen.  Header facts are one row per file; they are joined back to the data
-lines with a size-checked broadcast, so data lines are never shuffled.
+codegen.  Header facts are one row per file; adaptive execution picks the join
+back to the data lines from their measured size.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.functions import not_blank, split_csv_line
-from pedalcast.operators.joins import join_small
 from pedalcast.schema import MIN_HEADER_COLUMNS, RAW_FIELDS
 
 
@@ -68,7 +67,7 @@ def conform(lines: DataFrame, min_columns: int = MIN_HEADER_COLUMNS, max_records
     data = lines.where(F.col("line_no") >= 1)
     if max_records > 0:
         data = data.where(F.col("line_no") <= max_records)
-    rows = join_small(data.select("file_name", "line_no", split_csv_line("line").alias("fields")), accepted, "file_name")
+    rows = data.select("file_name", "line_no", split_csv_line("line").alias("fields")).join(accepted, "file_name")
     return rows.select(
         "file_name",
         F.col("line_no").alias("row_no"),
@@ -82,7 +81,7 @@ def row_shape_report(lines: DataFrame, min_columns: int = MIN_HEADER_COLUMNS) ->
     Files with a header and no data lines report zeros."""
     accepted = headers(lines, min_columns).where("accepted")
     data = lines.where(F.col("line_no") >= 1).select("file_name", split_csv_line("line").alias("fields"))
-    rows = join_small(data, accepted.select("file_name", "header_columns", "pos_trip_id"), "file_name")
+    rows = data.join(accepted.select("file_name", "header_columns", "pos_trip_id"), "file_name")
     stats = rows.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("data_rows"),
         F.count_if(F.size("fields") < F.col("header_columns")).alias("short_rows"),

@@ -196,30 +196,21 @@ def running_daily_totals(trips: DataFrame, order_col: str = "row_no", chunk_rows
     )
 
 
-def late_arrivals_by_day(trips: DataFrame, order=("append_ts", "msg_id"), chunk_seconds: int = 3600) -> DataFrame:
+def late_arrivals_by_day(trips: DataFrame, order=("append_ts", "msg_id")) -> DataFrame:
     """``day, trip_count, late_trips`` where a trip is late when some trip with a
     greater day (text order) was delivered before it, in ``order``.
 
-    The "greatest day delivered so far" is a running maximum over the whole
-    delivery order.  Deliveries are cut into ``chunk_seconds`` windows of the first
-    ordering column: the running maximum is taken within each window, combined
-    with the maximum of all earlier windows (one small row per window), so no task
-    holds more than one window of deliveries.
+    Each day's first delivery is found by one aggregation.  The earliest of them over
+    all later days, one small row per day, is joined back to the trips: a trip is late
+    if it was delivered after that.
     """
-    first, *rest = order
-    chunk = F.floor(F.unix_micros(F.col(first)) / F.lit(chunk_seconds * 1_000_000))
-    rows = trips.select(*order, "day", chunk.alias("_chunk"))
-    before_in_chunk = Window.partitionBy("_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = rows.withColumn("_seen", F.max("day").over(before_in_chunk))
-    per_chunk = rows.groupBy("_chunk").agg(F.max("day").alias("_chunk_max"))
-    # One row per delivery window; the global order over windows is small.
-    earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_chunk.select("_chunk", F.max("_chunk_max").over(earlier).alias("_prior"))
-    joined = ranked.join(prior, "_chunk")
-    seen = F.greatest(F.col("_seen"), F.col("_prior"))
-    return joined.groupBy("day").agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        F.count_if(F.coalesce(seen > F.col("day"), F.lit(False))).alias("late_trips"),
+    place = F.struct(*order)
+    firsts = trips.groupBy("day").agg(F.min(place).alias("_first"))
+    later = Window.orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    overtaken = firsts.select("day", F.min("_first").over(later).alias("_overtaken"))
+    late = F.coalesce(F.col("_overtaken") < place, F.lit(False))
+    return trips.join(overtaken, "day").groupBy("day").agg(
+        F.count(F.lit(1)).alias("trip_count"), F.count_if(late).alias("late_trips")
     )
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pedalcast.functions import utc_date
 from pedalcast.operators import daily, messages, trips
 from pedalcast.schema import INPUT_TOPIC
 from pedalcast.session import work_dir
@@ -142,7 +143,7 @@ def stream_trip_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     one UTC append date per micro-batch, in date order; every update is kept."""
     msgs = tables.trip_messages(spark, data_dir).where(F.col("topic") == INPUT_TOPIC)
     classified = trips.classify_messages(
-        msgs.select(F.to_date("append_ts").alias("batch_date"), F.col("msg_value").alias("value")), "value"
+        msgs.select(utc_date("append_ts").alias("batch_date"), F.col("msg_value").alias("value")), "value"
     )
     return daily.totals_by_delivery(trips.valid(classified), "batch_date")
 
@@ -150,7 +151,7 @@ def stream_trip_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_result_folders(results: DataFrame, out_dir: str) -> None:
     """Write ``topic, key, value`` messages as one folder per result topic,
     replacing an earlier run's output."""
-    results.write.mode("overwrite").partitionBy("topic").parquet(out_dir)
+    results.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("topic").parquet(out_dir)
 
 
 def trip_batch_daily_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,12 +33,13 @@ def report_rejected_files(lines: DataFrame, out_dir: str) -> DataFrame:
     return report
 
 
-def fail_on_rejected(lines: DataFrame) -> None:
-    """Raise :class:`~pedalcast.operators.csv.RejectedFileError` naming the first
-    rejected files, for a run that must not skip any file."""
-    names = [r.error for r in csv.rejected_files(lines).limit(20).collect()]
-    if names:
-        raise csv.RejectedFileError("; ".join(names))
+def fail_on_rejected(lines: DataFrame, out_dir: str) -> None:
+    """Report every rejected file under ``out_dir``, then raise
+    :class:`~pedalcast.operators.csv.RejectedFileError` with their number and that
+    folder, for a run that must not skip any file."""
+    count = report_rejected_files(lines, out_dir).count()
+    if count:
+        raise csv.RejectedFileError(f"{count} CSV file(s) have a short header; see {out_dir}")
 
 
 def encode_ingest(lines: DataFrame, max_records: int = 0) -> DataFrame:
@@ -55,7 +56,7 @@ def ingest(lines: DataFrame, out_dir: str, max_records: int = 0, kafka_servers:
     if skip_rejected:
         report_rejected_files(lines, f"{out_dir}/rejected")
     else:
-        fail_on_rejected(lines)
+        fail_on_rejected(lines, f"{out_dir}/rejected")
     topics.write_topics(messages.fan_out(encode_ingest(lines, max_records), INGEST_TOPICS), f"{out_dir}/topics", kafka_servers)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.operators import daily, quality
-from pedalcast.operators.trips import with_start_station
+from pedalcast.operators.trips import endpoints, with_start_station
 from pedalcast.plans import batch
 from pedalcast.session import work_dir
 from pedalcast.sources import tables
@@ -15,6 +15,8 @@ from pedalcast.sources import tables
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
+# Stations that each day's frequent-items sketch tracks.
+TRACKED_STATIONS = 10_000
 
 
 def quarantine(rejected: DataFrame, out_dir: str) -> DataFrame:
@@ -77,10 +79,12 @@ def approx_distinct_start_stations_by_day(spark: SparkSession, data_dir: str) ->
 def approx_top3_stations_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top three stations per day by endpoint visits, for heavily skewed input.
 
-    Visits are counted by a hash aggregate whose map-side step folds each input
-    partition to one row per (day, station) before the shuffle, so a station
-    holding a third of all trips costs one row per partition.  The number of
-    distinct stations is small, so these counts are exact: the stated error
-    bound holds with zero error and no sketch is needed.
+    Each day keeps one mergeable frequent-items sketch of TRACKED_STATIONS entries, so
+    memory and shuffle don't grow with the number of stations.  Counts are exact while a
+    day has fewer stations than that, and within 0.1 % of the day's visits beyond it.
     """
-    return daily.top_stations_by_day(daily.endpoint_station_counts(batch.valid_trip_rows(spark, data_dir)), 3)
+    visits = endpoints(batch.valid_trip_rows(spark, data_dir), keep=("day",))
+    # A few more than three, so that ties are settled by name.
+    top = visits.groupBy("day").agg(F.expr(f"approx_top_k(station, 20, {TRACKED_STATIONS})").alias("_top"))
+    counts = top.select("day", F.inline("_top").alias("station", "visit_count"))
+    return daily.top_stations_by_day(counts, 3)

@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pedalcast.operators.joins import join_small
-
 
 def read_csv_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """``file_name, line_no, line`` for every line of the CSV files at ``paths``;
@@ -34,7 +32,7 @@ def read_csv_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     offsets = blocks.select(
         "file_name", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    numbered = join_small(raw, offsets, ["file_name", "_block"])
+    numbered = raw.join(offsets, ["file_name", "_block"])
     line_no = (F.col("_offset") + F.col("_id") - F.col("_first")).cast("bigint")
     # A byte-order mark at the start of a file is not part of the first header name.
     line = F.when(line_no == 0, F.regexp_replace("line", "^\ufeff", "")).otherwise(F.col("line"))

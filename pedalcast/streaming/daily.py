@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pedalcast.functions import utc_date
 from pedalcast.operators import daily, trips
 from pedalcast.schema import AVG_TOPIC, COUNT_TOPIC, TOP3_TOPIC, TOP_START_TOPIC
 
@@ -81,7 +82,7 @@ def _totals_messages(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _start_totals(valid: DataFrame, result: str, out_dir: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    append_date = F.to_date("append_ts") if "append_ts" in valid.columns else F.lit(None).cast("date")
+    append_date = utc_date("append_ts") if "append_ts" in valid.columns else F.lit(None).cast("date")
     totals = valid.groupBy("day").agg(
         F.count(F.lit(1)).alias("trip_count"),
         F.sum("duration_sec").alias("duration_sum"),

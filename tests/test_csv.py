@@ -24,13 +24,14 @@ def test_split_fields(spark):
     assert got == [["", "a"], ["a", "", "b"], ["x,y", 'he said "hi"', "z"], ["a", ""], [" a ", " b "], ["", "x"]]
 
 
-def test_header_check_and_rejection(spark):
+def test_header_check_and_rejection(spark, scratch_dir):
     short = ",".join(RAW_FIELDS[:11])
     lines = lines_df(spark, {"ok.csv": [HEADER, GOLDEN_CSV[0]], "short.csv": [short, "1,2"], "empty.csv": [HEADER]})
     checks = {r.file_name: (r.header_columns, r.accepted) for r in csv.header_check(lines).collect()}
     assert checks == {"ok.csv": (12, True), "short.csv": (11, False), "empty.csv": (12, True)}
-    with pytest.raises(csv.RejectedFileError, match="short.csv"):
-        ingest.fail_on_rejected(lines)
+    with pytest.raises(csv.RejectedFileError, match=scratch_dir):
+        ingest.fail_on_rejected(lines, scratch_dir)
+    assert [r.file_name for r in spark.read.json(scratch_dir).collect()] == ["short.csv"]
     files = {r.file_name for r in csv.conform(lines).collect()}
     assert files == {"ok.csv"}
 
