@@ -64,11 +64,9 @@ def minimise_risk(
     Where the estimated loss on bad texts falls below zero, the step goes up its gradient
     instead, which undoes the overfitting that caused it.
     """
-    everything = np.concatenate([positive, unlabelled])
-    mean, scale = everything.mean(0), everything.std(0) + 1e-3
-    p = np.c_[(positive - mean) / scale, np.ones(len(positive))]
-    u = np.c_[(unlabelled - mean) / scale, np.ones(len(unlabelled))]
-    w, m, v = np.zeros(p.shape[1]), 0.0, 0.0
+    mean, scale = unlabelled.mean(0), unlabelled.std(0) + np.float32(1e-3)
+    p, u = (np.c_[(x - mean) / scale, np.ones(len(x), np.float32)] for x in (positive, unlabelled))
+    w, m, v = np.zeros(p.shape[1], np.float32), 0.0, 0.0
     for step in range(1, steps + 1):
         at_p, at_u = np.clip(p @ w, -30, 30), np.clip(u @ w, -30, 30)
         chance_p, chance_u = 1 / (1 + np.exp(-at_p)), 1 / (1 + np.exp(-at_u))
@@ -77,7 +75,7 @@ def minimise_risk(
         slope = prior * ((chance_p - 1) @ p) / len(p) + bad_slope if bad_risk >= 0 else -bad_slope
         slope = slope + decay * w
         m, v = 0.9 * m + 0.1 * slope, 0.999 * v + 0.001 * slope**2
-        w = w - rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
+        w = (w - rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)).astype(np.float32)
     return QualityModel(mean, scale, w[:-1], float(w[-1]), prior)
 
 
@@ -97,14 +95,14 @@ def fit(
     free = docs.select(key).join(judged.select(key), key, "left_anti").orderBy(*order).limit(max_unlabelled)
     chosen = good.withColumn("_good", F.lit(True)).union(free.withColumn("_good", F.lit(False)))
 
-    @F.pandas_udf("array<float>")
+    @F.pandas_udf("binary")
     def shapes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([features(x) for x in texts], dtype=object)
+            yield pd.Series([features(x).tobytes() for x in texts], dtype=object)
 
     # At most max_positive + max_unlabelled keys are broadcast, and as many rows come back.
     rows = docs.select(key, text).join(F.broadcast(chosen), key).select("_good", shapes(text).alias("row")).toPandas()
-    table = np.array(rows["row"].tolist(), np.float64).reshape(-1, WIDTH)
+    table = np.frombuffer(b"".join(rows["row"]), np.float32).reshape(-1, WIDTH)
     is_good = rows["_good"].to_numpy(bool)
     if not is_good.any() or is_good.all():
         share = 0.5 if prior is None else min(max(prior, 1e-6), 1 - 1e-6)
