@@ -51,8 +51,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode the texts, and decode them again to show that nothing was lost (``exact``)."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = docs.select("doc_id", "lang", "source", "text", byte_bpe.encoder(ranks, SPLIT_PATTERN)("text").alias("ids"))
-    decoded = encoded.withColumn("decoded", byte_bpe.decoder(ranks)("ids"))
+    both = byte_bpe.encoder(ranks, SPLIT_PATTERN, decode=True)("text")
+    decoded = docs.select("doc_id", "lang", "source", "text", both.alias("both")).select("*", "both.*")
     exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.select("doc_id", "lang", "source", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids", exact.alias("exact"))
 

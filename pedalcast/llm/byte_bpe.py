@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Distinct text chunks whose ids a worker remembers before it starts afresh.
+#: Distinct text chunks whose ids a task remembers before it starts afresh.
 CACHED_CHUNKS = 300_000
 _SPACES = re.compile(r"\s\s")
 _NEVER = 1 << 62
@@ -132,57 +132,54 @@ def _encoder(content: bytes) -> PrefixEncoder:
     return PrefixEncoder(parse_ranks(content))
 
 
-class _Pieces(dict):
-    """Ids of pieces as little-endian unsigned 32-bit integers, worked out when first met."""
-
-    def __init__(self, encoder: PrefixEncoder):
-        self.encoder = encoder
-
-    def __missing__(self, piece: str) -> bytes:
-        self[piece] = ids = array("I", self.encoder.encode(piece.encode())).tobytes()
-        return ids
-
-
 class _Chunks(dict):
-    """Ids of stretches of text that hold one or more whole pieces."""
+    """Ids of stretches of whole pieces, as little-endian unsigned 32-bit integers, worked out when first met."""
 
     def __init__(self, encoder: PrefixEncoder, pattern: str):
-        self.pieces, self.split = _Pieces(encoder), regex.compile(pattern).findall
+        self.encoder, self.split = encoder, regex.compile(pattern).findall
 
     def __missing__(self, chunk: str) -> bytes:
-        self[chunk] = ids = b"".join(map(self.pieces.__getitem__, self.split(chunk)))
+        pieces = self.split(chunk)
+        if len(pieces) > 1:
+            ids = b"".join(map(self.__getitem__, pieces))
+        else:
+            ids = array("I", self.encoder.encode(chunk.encode())).tobytes()
+        self[chunk] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
         if len(self) > CACHED_CHUNKS:
             self.clear()
-        if len(self.pieces) > CACHED_CHUNKS:
-            self.pieces.clear()
         if _SPACES.search(text):
             # Runs of white space depend on what follows them: split by the pattern itself.
-            return b"".join(map(self.pieces.__getitem__, self.split(text)))
+            return b"".join(map(self.__getitem__, self.split(text)))
         # A single space always opens the piece after it, so a text can be cut before each.
         first, *others = text.split(" ")
         return b"".join([self[first], *map(self.__getitem__, [" " + x for x in others])])
 
 
-@functools.lru_cache(maxsize=2)
-def _chunks(content: bytes, pattern: str) -> _Chunks:
-    return _Chunks(_encoder(content), pattern)
+def _decode(token: dict[int, bytes], ids: bytes | None) -> bytes:
+    return b"".join(map(token.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
 
 
-def encoder(rank_file: bytes, pattern: str) -> Callable[[str | Column], Column]:
-    """A column function from texts to their ids, as little-endian unsigned 32-bit integers.
+def encoder(rank_file: bytes, pattern: str, decode: bool = False) -> Callable[[str | Column], Column]:
+    """A column function from texts to a struct with their ``ids``, little-endian unsigned 32-bit integers.
 
     ``rank_file`` is the content of the vocabulary file and ``pattern`` the regular expression
     whose matches are encoded separately. It must let a space open the piece that follows it.
+    With ``decode`` the struct also has ``decoded``, the bytes that the ids stand for.
     """
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        chunks = _chunks(rank_file, pattern)
+    @F.pandas_udf("ids binary, decoded binary" if decode else "ids binary")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        tool = _encoder(rank_file)
+        chunks = _Chunks(tool, pattern)
         for texts in batches:
-            yield pd.Series([chunks.encode(text) if text else b"" for text in texts], dtype=object)
+            for start in range(0, len(texts), 1000):
+                found = pd.DataFrame({"ids": [chunks.encode(text) if text else b"" for text in texts.iloc[start : start + 1000]]})
+                if decode:
+                    found["decoded"] = [_decode(tool.token, ids) for ids in found["ids"]]
+                yield found
 
     return encode
 
@@ -194,9 +191,6 @@ def decoder(rank_file: bytes) -> Callable[[str | Column], Column]:
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         token = _tokens(rank_file)
         for rows in batches:
-            yield pd.Series(
-                [b"".join(map(token.__getitem__, np.frombuffer(ids or b"", "<u4").tolist())) for ids in rows],
-                dtype=object,
-            )
+            yield pd.Series([_decode(token, ids) for ids in rows], dtype=object)
 
     return decode

@@ -63,9 +63,8 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with the 50k byte-level vocabulary, decode the ids, and hash both."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = documents(spark, data_dir).select("doc_id", byte_bpe.encoder(ranks, SPLIT_PATTERN)("text").alias("ids"))
-    decoded = encoded.select("doc_id", "ids", byte_bpe.decoder(ranks)("ids").alias("decoded"))
-    return decoded.select(
+    both = byte_bpe.encoder(ranks, SPLIT_PATTERN, decode=True)("text")
+    return documents(spark, data_dir).select("doc_id", both.alias("both")).select("doc_id", "both.*").select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -20,10 +20,10 @@ def texts():
 
 def test_encodes_as_tiktoken_and_decodes(rows, rank_file, texts):
     library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=byte_bpe.parse_ranks(rank_file), special_tokens={})
-    encoded = rows(texts).withColumn("ids", byte_bpe.encoder(rank_file, SPLIT_PATTERN)("text"))
-    for row in encoded.withColumn("decoded", byte_bpe.decoder(rank_file)("ids")).collect():
+    encoded = rows(texts).select("text", byte_bpe.encoder(rank_file, SPLIT_PATTERN, decode=True)("text").alias("both")).select("text", "both.*")
+    for row in encoded.withColumn("again", byte_bpe.decoder(rank_file)("ids")).collect():
         assert np.frombuffer(row.ids, "<u4").tolist() == library.encode_ordinary(row.text or "")
-        assert bytes(row.decoded) == (row.text or "").encode()
+        assert bytes(row.decoded) == bytes(row.again) == (row.text or "").encode()
 
 
 def test_appending_and_editing_reuse_the_prefix(rank_file):
