@@ -15,8 +15,8 @@ still has its end id. Rows that repeat a key are all kept, ordered by a hash of
 
 from __future__ import annotations
 
-import functools
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 #: A block closes at this many ids (a longer document has a block to itself).
 BLOCK_IDS = 2_000_000
-#: Distinct words whose ids a worker remembers before it starts afresh.
+#: Distinct words whose ids a task remembers before it starts afresh.
 CACHED_WORDS = 400_000
 SELECT_EVERY = 64
 
@@ -75,11 +75,6 @@ class Boundaries:
         return int((int(ones[ahead]) - i) << self.low_bits) + int(self._lows(i, i + 1)[0])
 
 
-@functools.lru_cache(maxsize=2)
-def _words(tokenizer_json: str, width: str) -> _WordIds:
-    return _WordIds(tokenizer_json, width)
-
-
 class _WordIds(dict):
     """Ids of single words in UTF-8. The tokenizer must drop white space, so that words don't interact."""
 
@@ -93,11 +88,11 @@ class _WordIds(dict):
     def learn(self, texts: list[bytes]) -> None:
         if len(self) > CACHED_WORDS:
             self.clear()
-        new = list({word for text in texts for word in set(text.split())} - self.keys())
+        new = [word for word in {word for text in texts for word in text.split()} if word not in self]
         for start in range(0, len(new), 10_000):
             some = new[start : start + 10_000]
             encoded = self.tokenizer.encode_batch_fast([word.decode() for word in some], add_special_tokens=False)
-            self.update((word, np.array(e.ids, self.width).tobytes()) for word, e in zip(some, encoded))
+            self.update((word, array(self.width, e.ids).tobytes()) for word, e in zip(some, encoded))
 
 
 def _block(part: int, first: int, keys: list, ids: list[bytes], width: int) -> pd.DataFrame:
@@ -122,7 +117,7 @@ def write_token_files(
     key_type = docs.schema[key].dataType
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = _words(tokenizer_json, f"<u{width}")
+        words = _WordIds(tokenizer_json, {2: "H", 4: "I"}[width])
         part, first, size, keys, ids = TaskContext.get().partitionId(), 0, 0, [], []
         for batch in batches:
             for start in range(0, len(batch), 500):
