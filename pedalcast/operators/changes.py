@@ -13,20 +13,22 @@ overwriting newer state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalcast.schema import CUSTOMER_COLUMNS
+from pedalcast.functions import utc_date
+from pedalcast.schema import CUSTOMER_COLUMNS, CUSTOMERS_DDL
 
 VERSIONS_DDL = "customer_id BIGINT, changed_at TIMESTAMP, change_id BIGINT, deleted BOOLEAN"
+HISTORY_DDL = f"{CUSTOMERS_DDL}, valid_from TIMESTAMP, valid_to TIMESTAMP"
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """The winning change per customer: latest ``changed_at``, then largest
     ``change_id``.  ``deleted`` marks a delete (op compared ignoring case).
 
-    A hash aggregate over ``max(struct(changed_at, change_id, ...))`` folds each
-    input partition first, so a customer with a third of the feed costs one row
+    The aggregate ``max(struct(changed_at, change_id, ...))`` folds each input
+    partition first, so a customer with a third of the feed costs one row
     per partition in the shuffle."""
     best = F.max(F.struct("changed_at", "change_id", "op", "first_name", "last_name", "email")).alias("w")
     return changes.groupBy("customer_id").agg(best).select(
@@ -63,3 +65,28 @@ def merge(rows: DataFrame, versions: DataFrame, changes: DataFrame) -> tuple[Dat
         newer.where(~F.col("deleted")).select(*CUSTOMER_COLUMNS)
     )
     return new_rows, new_versions
+
+
+def history(changes: DataFrame) -> DataFrame:
+    """Every version of every customer: its values, ``valid_from`` and ``valid_to``.
+
+    A version ends with the customer's next change, a delete included; the current one has a
+    null ``valid_to``.  Of changes with equal time the one with the largest id counts.
+
+    The next change is looked up within the same UTC day, and else in a list of each
+    customer's days with their first change, so no task holds all changes of a busy customer.
+    """
+    latest = F.max(F.struct("change_id", "op", "first_name", "last_name", "email")).alias("w")
+    counting = changes.groupBy("customer_id", "changed_at").agg(latest).withColumn("_day", utc_date("changed_at"))
+    days = counting.groupBy("customer_id", "_day").agg(F.min("changed_at").alias("_first"))
+    next_day = F.lead("_first").over(Window.partitionBy("customer_id").orderBy("_day")).alias("_next_day")
+    next_change = F.lead("changed_at").over(Window.partitionBy("customer_id", "_day").orderBy("changed_at"))
+    return (
+        counting.withColumn("_next", next_change)
+        .join(days.select("customer_id", "_day", next_day), ["customer_id", "_day"])
+        .where(F.lower("w.op") != "delete")
+        .select(
+            "customer_id", "w.first_name", "w.last_name", "w.email",
+            F.col("changed_at").alias("valid_from"), F.coalesce("_next", "_next_day").alias("valid_to"),
+        )
+    )

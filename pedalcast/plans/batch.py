@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.functions import utc_date
-from pedalcast.operators import daily, messages, trips
+from pedalcast.operators import daily, messages, stations, trips
 from pedalcast.schema import INPUT_TOPIC
 from pedalcast.session import work_dir
 from pedalcast.sources import tables
@@ -80,6 +80,16 @@ def rejected_trip_rows_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.rejected(classified_trip_rows(spark, data_dir)).select("row_no", "reason", "start_time", "tripduration")
 
 
+def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station id's usual name, and how far the raw records agree on it."""
+    return stations.directory(tables.trip_rows(spark, data_dir))
+
+
+def station_bike_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes taken and returned per day and station, and the stock needed at midnight."""
+    return stations.bike_balance(tables.trip_rows(spark, data_dir))
+
+
 def trip_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = tables.trip_rows(spark, data_dir).select("row_no", "line_no", "trip_id")
     return rows.select("row_no", messages.trip_key("trip_id", "line_no").alias("key"))

@@ -165,3 +165,46 @@ WITH w AS (
 SELECT customer_id, first_name, last_name, email FROM w
 WHERE rn = 1 AND lower(op) <> 'delete'
 """
+
+STATION_DIRECTORY = f"""
+WITH p AS (
+  SELECT from_station_id AS station_id, from_station_name AS name FROM trip_rows
+  UNION ALL SELECT to_station_id, to_station_name FROM trip_rows),
+n AS (
+  SELECT station_id, name, count(*) AS n FROM p
+  WHERE regexp_matches(station_id, '{_NON_BLANK}') AND regexp_matches(name, '{_NON_BLANK}')
+  GROUP BY station_id, name),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY n DESC, name) AS rn,
+         sum(n) OVER (PARTITION BY station_id) AS uses, count(*) OVER (PARTITION BY station_id) AS names
+  FROM n)
+SELECT station_id, name AS station_name, n AS name_uses, CAST(uses AS BIGINT) AS uses, names - 1 AS other_names
+FROM r WHERE rn = 1
+"""
+
+STATION_BIKE_BALANCE = f"""
+WITH m AS (
+  SELECT start_time AS time, from_station_name AS station, 1 AS change FROM trip_rows
+  UNION ALL SELECT end_time, to_station_name, -1 FROM trip_rows),
+s AS (
+  SELECT substr(time, 1, 10) AS day, station, change,
+         sum(change) OVER (PARTITION BY substr(time, 1, 10), station ORDER BY time, change
+                           ROWS UNBOUNDED PRECEDING) AS short
+  FROM m
+  WHERE regexp_full_match(time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+    AND regexp_matches(station, '{_NON_BLANK}'))
+SELECT day, station, count(*) FILTER (WHERE change = 1) AS departures,
+       count(*) FILTER (WHERE change = -1) AS arrivals,
+       CAST(greatest(max(short), 0) AS BIGINT) AS bikes_needed
+FROM s GROUP BY day, station
+"""
+
+LAKEHOUSE_CUSTOMERS_HISTORY = """
+WITH c AS (
+  SELECT DISTINCT * FROM customer_changes
+  QUALIFY dense_rank() OVER (PARTITION BY customer_id, changed_at ORDER BY change_id DESC) = 1),
+v AS (
+  SELECT *, lead(changed_at) OVER (PARTITION BY customer_id ORDER BY changed_at) AS valid_to FROM c)
+SELECT customer_id, first_name, last_name, email, changed_at AS valid_from, valid_to
+FROM v WHERE lower(op) <> 'delete'
+"""
