@@ -92,9 +92,10 @@ def remove_repeats(docs: DataFrame, window: int = 20, key: str = "doc_id", text:
 
     def index(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         hashes = np.unique(_Passages(_ordered(rows, key, text)[1], window).hashes)
-        cuts = np.searchsorted(hashes, edges)
-        cells = [(i, x.tobytes()) for i, x in enumerate(np.split(hashes, cuts)) if len(x)]
-        return pd.DataFrame({"part": [i for i, _ in cells], "block": group[0], "hashes": [x for _, x in cells]})
+        # Only parts that get a passage are visited, however many there are.
+        part, first = np.unique(np.searchsorted(edges, hashes, side="right"), return_index=True)
+        cells = [x.tobytes() for x in np.split(hashes, first[1:])] if len(part) else []
+        return pd.DataFrame({"part": part, "block": group[0], "hashes": cells})
 
     def look_up(group: tuple, cells: pd.DataFrame) -> pd.DataFrame:
         """For each block's passages, whether an earlier block has them, and the first that does."""
