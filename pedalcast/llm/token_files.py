@@ -16,6 +16,7 @@ still has its end id. Rows that repeat a key are all kept, ordered by a hash of
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 
@@ -31,6 +32,12 @@ BLOCK_IDS = 2_000_000
 #: Distinct words whose ids a task remembers before it starts afresh.
 CACHED_WORDS = 400_000
 SELECT_EVERY = 64
+#: ASCII punctuation that closes a word, after an ASCII letter or digit or a Latin-1 letter (in UTF-8).
+_CLOSING = re.compile(
+    rb"[!-/:-@\[-`{-~](?:(?<=[a-zA-Z0-9].)|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf].))[!-/:-@\[-`{-~]*(?=\s|\Z)"
+)
+#: First bytes of combining marks, which capitals and small letters may take up differently.
+_MARKS = re.compile(rb"[\xcc\xcd]")
 
 
 class Boundaries:
@@ -84,6 +91,16 @@ class _WordIds(dict):
 
         self.tokenizer, self.width = Tokenizer.from_str(tokenizer_json), width
         self.tokenizer.encode_special_tokens = True
+        whole, word, closing = (self.tokenizer.encode(x, add_special_tokens=False).ids for x in ("Word1'S.,", "word1's", ".,"))
+        #: Whether the tokenizer ignores case and keeps closing punctuation apart.
+        self.separable = whole == word + closing
+
+    def simplify(self, text: str) -> bytes:
+        """The text in UTF-8 with fewer different words and the same ids."""
+        data = text.encode()
+        if not self.separable:
+            return data
+        return _CLOSING.sub(rb" \g<0>", data if _MARKS.search(data) else data.lower())
 
     def learn(self, texts: list[bytes]) -> None:
         if len(self) > CACHED_WORDS:
@@ -121,7 +138,7 @@ def write_token_files(
         part, first, size, keys, ids = TaskContext.get().partitionId(), 0, 0, [], []
         for batch in batches:
             for start in range(0, len(batch), 500):
-                some = [text.encode() for text in batch["text"].iloc[start : start + 500]]
+                some = [words.simplify(text) for text in batch["text"].iloc[start : start + 500]]
                 words.learn(some)
                 for doc_key, body in zip(batch["key"].iloc[start : start + 500], some):
                     encoded = b"".join([*map(words.__getitem__, body.split()), end])

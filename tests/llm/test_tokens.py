@@ -10,6 +10,8 @@ from pedalcast.llm import byte_bpe, token_files
 from pedalcast.llm.queries import SPLIT_PATTERN, tokenizer_file
 
 PARTS = ["a", "th", "the", "ing", " ", "  ", "\n", "\r\n", "é", "漢", "😀", "'s", "12", "²", "\x1c", "\x85", "---", "zzzz"]
+# Made-up words on which capitals, marks and closing punctuation meet.
+ODD_WORDS = ["IT'S' 'S. foo''S,", "İ. İİ, ﬁ. É! H̱. ẖ! a≠", "<|endoftext|>. x<|endoftext|>.", "×. a×, “a”, ß. ẞ, K.", "1.2. ½, _a_ a_ . .a.", "İS. ς. ΑΣ."]
 
 
 @pytest.fixture(scope="module")
@@ -40,9 +42,10 @@ def test_boundaries_round_trip(values):
     assert [bounds[i] for i in range(len(values))] == values
 
 
-def test_token_files_keep_order_and_ids(spark, rows, rank_file, scratch_dir, monkeypatch, texts):
+def test_token_files_keep_order_and_ids(spark, rows, rank_file, scratch_dir, texts):
     from tokenizers import Tokenizer
 
+    texts = texts + ODD_WORDS
     json = tokenizer_file("word_bpe_49k.json").decode()
     token_files.write_token_files(rows(texts), f"{scratch_dir}/ids", json, end_id=1)
     found = token_files.read_token_files(spark, f"{scratch_dir}/ids").orderBy("doc_id").collect()
