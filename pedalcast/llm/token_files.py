@@ -15,6 +15,7 @@ still has its end id. Rows that repeat a key are all kept, ordered by a hash of
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 from array import array
@@ -29,8 +30,8 @@ from pyspark.sql import types as T
 
 #: A block closes at this many ids (a longer document has a block to itself).
 BLOCK_IDS = 2_000_000
-#: Distinct words whose ids a task remembers before it starts afresh.
-CACHED_WORDS = 400_000
+#: Distinct words whose ids a Python worker remembers, from task to task, before it starts afresh.
+CACHED_WORDS = 600_000
 SELECT_EVERY = 64
 #: ASCII punctuation that closes a word, after an ASCII letter or digit or a Latin-1 letter (in UTF-8).
 _CLOSING = re.compile(
@@ -112,6 +113,11 @@ class _WordIds(dict):
             self.update((word, array(self.width, e.ids).tobytes()) for word, e in zip(some, encoded))
 
 
+@functools.lru_cache(maxsize=1)
+def _word_ids(tokenizer_json: str, width: str) -> _WordIds:
+    return _WordIds(tokenizer_json, width)
+
+
 def _block(part: int, first: int, keys: list, ids: list[bytes], width: int) -> pd.DataFrame:
     ends = np.cumsum([0, *map(len, ids)]) // width
     bounds = Boundaries.encode(ends)
@@ -134,7 +140,7 @@ def write_token_files(
     key_type = docs.schema[key].dataType
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = _WordIds(tokenizer_json, {2: "H", 4: "I"}[width])
+        words = _word_ids(tokenizer_json, {2: "H", 4: "I"}[width])
         part, first, size, keys, ids = TaskContext.get().partitionId(), 0, 0, [], []
         for batch in batches:
             for start in range(0, len(batch), 500):
