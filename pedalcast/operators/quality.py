@@ -1,49 +1,63 @@
 """Data-quality reports over the message log, the raw trips and the change feed.
 
 All are aggregations with map-side partial steps: a message or change that is
-repeated many times folds into one row per partition before the shuffle.
+repeated many times folds into one row per partition before the shuffle.  Messages
+are compared by a digest, and only those that are reported bring their texts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalcast.functions import not_blank
 from pedalcast.schema import INGEST_TOPICS
 
 
+def _digest(*columns: str) -> Column:
+    """A short stand-in for text columns; null and empty text differ."""
+    return F.sha2(F.to_json(F.struct(*columns)), 256)
+
+
 def topic_copy_mismatch(messages: DataFrame, topics=INGEST_TOPICS) -> DataFrame:
     """``msg_key, msg_value, topic1_copies, topic2_copies`` for every (key, value)
     pair the two topics hold a different number of times; null equals null."""
     first, second = topics
     counts = (
         messages.where(F.col("topic").isin(first, second))
-        .groupBy("msg_key", "msg_value")
+        .groupBy(_digest("msg_key", "msg_value").alias("_digest"))
         .agg(
             F.count_if(F.col("topic") == first).alias("topic1_copies"),
             F.count_if(F.col("topic") == second).alias("topic2_copies"),
+            F.min("msg_id").alias("msg_id"),
         )
+        .where(F.col("topic1_copies") != F.col("topic2_copies"))
     )
-    return counts.where(F.col("topic1_copies") != F.col("topic2_copies"))
+    texts = messages.select("msg_id", "msg_key", "msg_value")
+    return counts.join(texts, "msg_id").select("msg_key", "msg_value", "topic1_copies", "topic2_copies")
 
 
 def replayed_messages(messages: DataFrame) -> DataFrame:
     """``topic, msg_key, msg_value, copies, first_append_ts, last_append_ts`` for each
     non-tombstone message published more than once to the same topic."""
-    return (
+    counts = (
         messages.where(F.col("msg_value").isNotNull())
-        .groupBy("topic", "msg_key", "msg_value")
+        .groupBy(_digest("topic", "msg_key", "msg_value").alias("_digest"))
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("append_ts").alias("first_append_ts"),
             F.max("append_ts").alias("last_append_ts"),
+            F.min("msg_id").alias("msg_id"),
         )
         .where(F.col("copies") > 1)
     )
+    texts = messages.select("msg_id", "topic", "msg_key", "msg_value")
+    return counts.join(texts, "msg_id").select(
+        "topic", "msg_key", "msg_value", "copies", "first_append_ts", "last_append_ts"
+    )
 
 
-def normal_station_name(name) -> "F.Column":
+def normal_station_name(name) -> Column:
     """Trimmed, inner white-space runs collapsed to one space, lower-cased."""
     collapsed = F.regexp_replace(name, r"[\p{javaWhitespace}]+", " ")
     trimmed = F.regexp_replace(collapsed, r"^ | $", "")

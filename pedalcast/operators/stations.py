@@ -58,3 +58,29 @@ def bike_balance(rows: DataFrame) -> DataFrame:
         F.sum("arrivals").alias("arrivals"),
         F.greatest(F.max("short"), F.lit(0)).cast("bigint").alias("bikes_needed"),
     )
+
+
+def daily_summaries(visits: DataFrame, tracked: int) -> DataFrame:
+    """``day, visits, summary``: a frequent-items sketch of each day's ``station`` values,
+    whose size is bounded by ``tracked`` however many stations there are."""
+    return visits.groupBy("day").agg(
+        F.count(F.lit(1)).alias("visits"), F.expr(f"approx_top_k_accumulate(station, {tracked})").alias("summary")
+    )
+
+
+def top3_by_month(summaries: DataFrame, tracked: int) -> DataFrame:
+    """``month, rank, station, visit_count, max_error`` from daily summaries alone.
+
+    No count is off by more than ``max_error`` visits: 3.5 for each slot's share of the
+    month, where a sketch has the least power of two of slots that ``tracked`` fill to
+    three quarters."""
+    slots = 1 << (-(-4 * tracked // 3) - 1).bit_length()
+    months = summaries.groupBy(F.left("day", F.lit(7)).alias("month")).agg(
+        F.sum("visits").alias("visits"), F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary")
+    )
+    max_error = F.floor(F.col("visits") * 3.5 / slots).alias("max_error")
+    # A few more than three, so that ties are settled by name.
+    counts = months.select("month", max_error, F.expr("inline(approx_top_k_estimate(summary, 20))").alias("station", "visit_count"))
+    order = Window.partitionBy("month").orderBy(F.desc("visit_count"), "station")
+    ranked = counts.withColumn("rank", F.row_number().over(order).cast("bigint")).where("rank <= 3")
+    return ranked.select("month", "rank", "station", "visit_count", "max_error")

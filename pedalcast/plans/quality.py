@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalcast.operators import daily, quality
+from pedalcast.operators import daily, quality, stations
 from pedalcast.operators.trips import endpoints, with_start_station
 from pedalcast.plans import batch
 from pedalcast.session import work_dir
@@ -88,3 +88,14 @@ def approx_top3_stations_by_day(spark: SparkSession, data_dir: str) -> DataFrame
     top = visits.groupBy("day").agg(F.expr(f"approx_top_k(station, 20, {TRACKED_STATIONS})").alias("_top"))
     counts = top.select("day", F.inline("_top").alias("station", "visit_count"))
     return daily.top_stations_by_day(counts, 3)
+
+
+def approx_top3_stations_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top three stations per month by endpoint visits, merged from stored daily summaries.
+
+    Each day's summary is written once, so any span of days can be ranked later without its trips.
+    """
+    visits = endpoints(batch.valid_trip_rows(spark, data_dir), keep=("day",))
+    path = work_dir(spark, "station_summaries")
+    stations.daily_summaries(visits, TRACKED_STATIONS).write.parquet(path)
+    return stations.top3_by_month(spark.read.parquet(path), TRACKED_STATIONS)

@@ -57,11 +57,6 @@ def read_kafka_topic(spark: SparkSession, servers: str, topic: str, streaming: b
     )
 
 
-def publish_messages(messages: DataFrame, topic_dir: str, files: int | None = None) -> None:
-    """Append messages to a Parquet topic folder, as one publish.
-
-    A file-stream reader sees each publish as new files; ``files`` fixes how many
-    files the publish writes (1 makes it exactly one unit for ``maxFilesPerTrigger``).
-    """
-    df = messages.coalesce(files) if files else messages
-    df.write.mode("append").parquet(topic_dir)
+def publish_messages(messages: DataFrame, topic_dir: str) -> None:
+    """Append messages to a Parquet topic folder, as one publish; a stream sees it as new files."""
+    messages.write.mode("append").parquet(topic_dir)

@@ -9,10 +9,9 @@ restart resumes from its committed input positions and state:
 ``top_start`` / ``top3``
     Running counts per (day, station) kept in Spark's state store and emitted in
     update mode as absolute counts.  Spark cannot aggregate an aggregation in a
-    stream, so the second level runs in ``foreachBatch``: the batch's updated
-    counts replace their entries in a snapshot of all current counts (two
-    alternating slots under the query's checkpoint), and only the days the batch
-    touched are re-ranked.
+    stream, so the second level runs in ``foreachBatch``: a snapshot of all current
+    counts lies under the query's checkpoint, and each batch reads, rewrites and
+    ranks only the days that it touched (see :class:`StationCounts`).
 
 Every micro-batch writes its updates under ``<out>/<topic>/batch_id=<N>``,
 replacing that folder, so a retried batch leaves the same output.  The answer
@@ -21,8 +20,7 @@ for a key is its update with the highest batch id (see :func:`latest_updates`).
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -59,6 +57,10 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def _append_date(valid: DataFrame) -> Column:
+    return utc_date("append_ts") if "append_ts" in valid.columns else F.lit(None).cast("date")
+
+
 def _totals_messages(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
     avg = (F.col("duration_sum") / F.col("trip_count")).alias("avg_duration_sec")
     base = updates.select("day", "trip_count", avg, "last_append_date")
@@ -82,11 +84,10 @@ def _totals_messages(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _start_totals(valid: DataFrame, result: str, out_dir: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    append_date = utc_date("append_ts") if "append_ts" in valid.columns else F.lit(None).cast("date")
     totals = valid.groupBy("day").agg(
         F.count(F.lit(1)).alias("trip_count"),
         F.sum("duration_sec").alias("duration_sum"),
-        F.max(append_date).alias("last_append_date"),
+        F.max(_append_date(valid)).alias("last_append_date"),
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -104,38 +105,67 @@ def _start_totals(valid: DataFrame, result: str, out_dir: str, checkpoint: str,
     )
 
 
-def _read_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-            return None
-        raise
+class StationCounts:
+    """A stored snapshot of visit counts, of which a micro-batch rewrites only the days it touched.
+
+    ``counts/batch_id=N`` holds all stations of the days that batch N touched, and
+    ``days/batch_id=N`` one row per day so far with the batch that holds its counts.  A
+    batch writes only its own folders, from its input and earlier ones, so a retried
+    batch leaves everything as it was.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def _read(self, batch_ids: list[int]) -> DataFrame:
+        return self.spark.read.parquet(*(f"{self.path}/counts/batch_id={i}" for i in batch_ids))
+
+    def update(self, updated: DataFrame, batch_id: int) -> DataFrame:
+        """Take in ``day, station, n, last_append_date``; returns the counts of the days touched."""
+        current = updated
+        touched = updated.select("day").distinct()
+        days = touched.withColumn("held_by", F.lit(batch_id).cast("bigint"))
+        if batch_id > 0:
+            before = self.spark.read.parquet(f"{self.path}/days/batch_id={batch_id - 1}")
+            held = before.join(touched, "day").collect()  # one small row per calendar day
+            days = days.unionByName(before.join(touched, "day", "left_anti"))
+            if held:
+                stored = self._read(sorted({r.held_by for r in held})).where(F.col("day").isin([r.day for r in held]))
+                # Counts only grow, so the greatest is the latest.
+                current = stored.unionByName(updated).groupBy("day", "station").agg(
+                    F.max("n").alias("n"), F.max("last_append_date").alias("last_append_date")
+                )
+        _write(current, f"{self.path}/counts/batch_id={batch_id}")
+        _write(days, f"{self.path}/days/batch_id={batch_id}")
+        return self._read([batch_id])
+
+    def current(self, batch_id: int) -> DataFrame:
+        """``day, station, n, last_append_date`` as they stood after a batch."""
+        days = self.spark.read.parquet(f"{self.path}/days/batch_id={batch_id}")
+        counts = self.spark.read.parquet(f"{self.path}/counts").withColumnRenamed("batch_id", "held_by")
+        return counts.join(days, ["day", "held_by"], "left_semi").drop("held_by")
+
+
+def station_counts(spark: SparkSession, out_dir: str, checkpoint_dir: str, result: str = "top3") -> DataFrame:
+    """The current snapshot behind a station ranking: ``day, station, n, last_append_date``."""
+    last = read_updates(spark, out_dir, result).agg(F.max("batch_id")).first()[0]
+    return StationCounts(spark, f"{checkpoint_dir}/{result}/snapshots").current(last)
 
 
 def _start_ranked(valid: DataFrame, result: str, out_dir: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    append_date = _append_date(valid).alias("append_date")
     if result == "top_start":
-        named = trips.with_start_station(valid).select("day", F.col("from_station").alias("station"))
+        named = trips.with_start_station(valid).select("day", F.col("from_station").alias("station"), append_date)
     else:
-        named = trips.endpoints(valid).select("day", "station")
-    counts = named.groupBy("day", "station").agg(F.count(F.lit(1)).alias("n"))
+        named = trips.endpoints(valid.withColumn("append_date", append_date), keep=("day", "append_date"))
+    counts = named.groupBy("day", "station").agg(
+        F.count(F.lit(1)).alias("n"), F.max("append_date").alias("last_append_date")
+    )
     snapshots = f"{checkpoint}/snapshots"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updated = batch.select("day", "station", "n")
-        # Two snapshot slots alternate: batch N reads slot (N-1) % 2 and replaces slot
-        # N % 2, so a retried batch reads the same input and storage stays at two snapshots.
-        previous = _read_snapshot(spark, f"{snapshots}/slot={(batch_id - 1) % 2}") if batch_id > 0 else None
-        if previous is None:
-            current = updated
-        else:
-            # Each update carries a station's absolute count and replaces its entry.
-            current = previous.join(updated.select("day", "station"), ["day", "station"], "left_anti").unionByName(updated)
-        _write(current, f"{snapshots}/slot={batch_id % 2}")
-        current = spark.read.parquet(f"{snapshots}/slot={batch_id % 2}")
-        touched = updated.select("day").distinct()
-        of_touched = current.join(touched, "day", "left_semi")
+        batch = batch.persist()
+        of_touched = StationCounts(batch.sparkSession, snapshots).update(batch, batch_id)
         if result == "top_start":
             ranked = daily.top_start_station_by_day(of_touched.withColumnRenamed("n", "trip_count"))
             msgs = ranked.select(
@@ -159,6 +189,7 @@ def _start_ranked(valid: DataFrame, result: str, out_dir: str, checkpoint: str,
                 "top_stations",
             )
         _write(msgs, f"{out_dir}/{TOPIC_OF[result]}/batch_id={batch_id}")
+        batch.unpersist()
 
     return (
         counts.writeStream.outputMode("update")
@@ -195,6 +226,12 @@ def start_daily_results(
     return queries
 
 
+def finish(queries: list[StreamingQuery]) -> None:
+    """Wait until all queries have ended; an error in one is raised."""
+    for query in queries:
+        query.awaitTermination()
+
+
 def run_daily_results(
     spark: SparkSession,
     topic_dir: str,
@@ -204,12 +241,7 @@ def run_daily_results(
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Process every message that has arrived in ``topic_dir`` and stop."""
-    for q in start_daily_results(
-        read_message_stream(spark, topic_dir, max_files_per_trigger), out_dir, checkpoint_dir, results
-    ):
-        q.awaitTermination()
-        if q.exception():
-            raise q.exception()
+    finish(start_daily_results(read_message_stream(spark, topic_dir, max_files_per_trigger), out_dir, checkpoint_dir, results))
 
 
 def read_updates(spark: SparkSession, out_dir: str, result: str) -> DataFrame:

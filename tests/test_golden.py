@@ -94,10 +94,10 @@ def _stream_state(spark, out):
 def test_stream_in_two_batches_with_restart(spark, scratch_dir):
     topic, out, ckpt = f"{scratch_dir}/topic", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
     msgs = golden_messages(spark).select(F.col("row_no").alias("msg_id"), "key", "value")
-    publish_messages(msgs.where("msg_id <= 9"), topic, files=1)
+    publish_messages(msgs.where("msg_id <= 9"), topic)
     sd.run_daily_results(spark, topic, out, ckpt)
     assert _stream_state(spark, out) == GOLDEN_AFTER_9
-    publish_messages(msgs.where("msg_id > 9"), topic, files=1)
+    publish_messages(msgs.where("msg_id > 9"), topic)
     sd.run_daily_results(spark, topic, out, ckpt)
     assert _stream_state(spark, out) == GOLDEN_AFTER_12
     # Only the days a micro-batch changed are emitted: batch 1 never touched 2019-10-03.

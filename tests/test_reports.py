@@ -84,6 +84,7 @@ def test_change_merge_is_idempotent(spark, data_root):
 
 def test_topic_copy_mismatch_counts(spark):
     rows = [("Topic1", "k", "v"), ("Topic1", "k", "v"), ("Topic2", "k", "v"), ("Topic2", None, None), ("Topic1", "a", "b"), ("Topic2", "a", "b")]
-    df = spark.createDataFrame(rows, "topic string, msg_key string, msg_value string")
+    rows = [(i, *row) for i, row in enumerate(rows)]
+    df = spark.createDataFrame(rows, "msg_id long, topic string, msg_key string, msg_value string")
     got = {(r.msg_key, r.msg_value): (r.topic1_copies, r.topic2_copies) for r in quality.topic_copy_mismatch(df).collect()}
     assert got == {("k", "v"): (2, 1), (None, None): (0, 1)}
