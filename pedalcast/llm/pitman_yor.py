@@ -1,33 +1,34 @@
 """A hierarchical Pitman-Yor language model over a whole corpus.
 
-Every word is a customer in the restaurant of its context, which is the word before it, hashed
-into one of CONTEXTS. All context restaurants share one parent: opening a table there sends a
-customer to the parent, where each distinct word has a table. What the parent has not seen is one
-event, "some new word". Gibbs sweeps reseat the customers, and predictions average over samples.
-
-The work is dealt out by word, so that a task holds a word's counts in all contexts; only the
-number of tables per context is shared, between rounds. Counts cover the whole input and are
-summed per batch of texts before they move, so frequent words cost no more than rare ones.
-
-Words end at ASCII white space and are compared without regard to ASCII case; each text ends with
-an end token. A null or empty text is that token alone. An empty corpus knows no words.
+Every word is a customer in the restaurant of its context, which is the word before it. All
+context restaurants share one parent: opening a table there sends a customer to the parent, where
+each distinct word has a table. What the parent has not seen is one event, "some new word". Gibbs
+sweeps reseat the customers, and predictions average over samples.
+
+The counts are dealt out by word, so that a task holds a word's counts in all contexts and with
+them its customers at the parent. A context's tables are spread over many tasks: after each round
+every task sends its share to the part that holds the context as a word, and gets the sum back.
+A word that occurs once after another has one table there, so only the others are reseated.
+
+Counts cover the whole input and are summed per batch of texts before they move, so frequent words
+cost no more than rare ones. Words end at ASCII white space and are compared without regard to
+ASCII case; each text ends with an end token, which is also the context of a text's first word. A
+null or empty text is that token alone. An empty corpus knows no words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.llm.word_hashes import mix, word_hashes
 from pedalcast.session import work_dir
 
-#: Context restaurants. More of them follow the previous word more closely and move more data.
-CONTEXTS = 16
 ROUNDS, SWEEPS, SAMPLES = 3, 3, 5
 STRENGTH = 1.0
 #: Text in a block to score, and counts in a part of the model, on average: what one task holds.
@@ -35,18 +36,19 @@ BLOCK_BYTES = 12_000_000
 PART_PAIRS = 1_000_000
 
 _END = np.uint64(0xA0761D6478BD642F)
-_LOW = np.uint64(CONTEXTS - 1)
+_TABLE = "part int, names binary, totals binary, ones binary, one_contexts binary, sizes binary, contexts binary, counts binary"
+_FACTS = ("tokens", "words", "pairs_once", "pairs_twice", "words_once", "words_twice")
+_SENT = "part int, sender int, names binary, tables binary, total double"
 
 
-def token_pairs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens per text, and each token's hash with its context in the lowest bits."""
-    sizes, pairs = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+def token_pairs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens per text, the distinct tokens' hashes, and the places there of each token and the one before it."""
+    sizes, tokens = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for counts, _, hashes in word_hashes([(x or "").encode() for x in texts], caseless=True):
-        tokens = np.insert(hashes, np.cumsum(counts), _END)
-        before = mix(np.concatenate([[_END], tokens[:-1]]) * np.uint64(0xE7037ED1A0B428DB)) & _LOW
         sizes.append(counts + 1)
-        pairs.append(tokens & ~_LOW | before)
-    return np.concatenate(sizes), np.concatenate(pairs)
+        tokens.append(np.insert(hashes, np.cumsum(counts), _END))
+    names, word = np.unique(np.concatenate(tokens), return_inverse=True)
+    return np.concatenate(sizes), names, word, np.roll(word, 1)  # the last token is an end
 
 
 def reseat(customers: np.ndarray, open_weight: np.ndarray, discount: float, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
@@ -72,51 +74,118 @@ def reseat(customers: np.ndarray, open_weight: np.ndarray, discount: float, rng:
 
 @dataclass(frozen=True)
 class PitmanYor:
-    """What all tasks share: its size depends on CONTEXTS alone."""
+    """What all tasks share: its size does not depend on the corpus."""
 
-    path: str  #: where the counts are: a row of ``part, pairs, counts`` per part
+    path: str  #: where counts, seats and tables are, a row per part
     parts: int
     tokens: int
     words: int
-    customers: np.ndarray  #: per context
     discounts: tuple[float, float]  #: of contexts and of their parent
-    tables: np.ndarray  #: per context
+    tables: float  #: in all contexts
 
     def new_word(self) -> float:
         """The parent's chance of a word that it has not seen."""
-        return (STRENGTH + self.discounts[1] * self.words) / (STRENGTH + self.tables.sum())
-
-    def passed_on(self) -> np.ndarray:
-        """Each context's chance of asking the parent."""
-        return (STRENGTH + self.discounts[0] * self.tables) / (STRENGTH + self.customers)
-
-    def seatings(self, pairs: np.ndarray, counts: np.ndarray, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Gibbs samples for some words: tables of each pair, and the parent's chance of its word."""
-        rng, context = np.random.default_rng(seed), (pairs & _LOW).astype(np.int64)
-        word = np.cumsum(np.r_[False, np.diff(pairs & ~_LOW) != 0][: len(pairs)])
-        several, tables, now = np.flatnonzero(counts > 1), np.ones(len(pairs)), None
-        while True:
-            parent = np.bincount(word, tables)[word] if len(word) else tables
-            chance = np.maximum(parent - self.discounts[1], 1e-3) / (STRENGTH + self.tables.sum())
-            weight = (STRENGTH + self.discounts[0] * self.tables[context]) * chance
-            new, new_weight = reseat(counts[several], weight[several], self.discounts[0], rng)
-            # The lots' product of weights corrects the seating in turn to the exact conditional.
-            taken = np.ones(len(several), bool) if now is None else np.log(rng.random(len(several))) < new_weight - now
-            tables[several[taken]] = new[taken]
-            now = np.where(taken, new_weight, new_weight if now is None else now)
-            yield tables, chance
-
-
-def _cells(part_edges: np.ndarray, pairs: np.ndarray, *columns: np.ndarray) -> pd.DataFrame:
-    """Sorted pairs and what belongs to them, cut by part."""
-    cuts = np.searchsorted(pairs, part_edges)
-    split = [np.split(x, cuts) for x in (pairs, *columns)]
-    filled = [i for i, x in enumerate(split[0]) if len(x)]
-    return pd.DataFrame({"part": filled, **{f"c{k}": [x[i].tobytes() for i in filled] for k, x in enumerate(split)}})
+        return (STRENGTH + self.discounts[1] * self.words) / (STRENGTH + self.tables)
+
+    def known_word(self, customers: np.ndarray) -> np.ndarray:
+        """The parent's chance of words with so many customers there."""
+        return np.maximum(customers - self.discounts[1], 1e-3) / (STRENGTH + self.tables)
+
+
+def _values(cells: pd.Series, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(cells), kind)
+
+
+def _cells(edges: np.ndarray, names: np.ndarray, by_name: dict[str, np.ndarray], by_pair: dict[str, np.ndarray] | None = None) -> pd.DataFrame:
+    """Sorted names and what belongs to them, cut by part; ``by_pair`` has ``by_name["sizes"]`` values per name."""
+    cuts = np.searchsorted(names, edges)
+    split = {k: np.split(x, cuts) for k, x in {"names": names, **by_name}.items()}
+    if by_pair:
+        ends = np.concatenate([[0], np.cumsum(by_name["sizes"], dtype=np.int64)])[cuts]
+        split |= {k: np.split(x, ends) for k, x in by_pair.items()}
+    filled = [i for i, x in enumerate(split["names"]) if len(x)]
+    return pd.DataFrame({"part": filled, **{k: [x[i].tobytes() for i in filled] for k, x in split.items()}})
 
 
 def _edges(parts: int) -> np.ndarray:
-    return np.array([((i << 64) // parts) & ~(CONTEXTS - 1) for i in range(1, parts)], np.uint64)
+    return np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
+
+
+def _count(docs: DataFrame, text: str, edges: np.ndarray) -> DataFrame:
+    """Per part, its words and how often each follows which context; those that do so once are apart."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            _, names, word, before = token_pairs(batch["text"].tolist())
+            pairs, counts = np.unique(word * len(names) + before, return_counts=True)
+            sizes = np.bincount(pairs // max(len(names), 1), minlength=len(names)).astype(np.int32)
+            yield _cells(edges, names, {"sizes": sizes}, {"contexts": names[pairs % max(len(names), 1)], "counts": counts.astype(np.int32)})
+
+    def merge(group: tuple, cells: pd.DataFrame) -> pd.DataFrame:
+        words = np.repeat(_values(cells["names"], np.uint64), _values(cells["sizes"], np.int32))
+        contexts = _values(cells["contexts"], np.uint64)
+        order = np.lexsort((contexts, words))
+        words, contexts = words[order], contexts[order]
+        first = np.flatnonzero(np.r_[True, (words[1:] != words[:-1]) | (contexts[1:] != contexts[:-1])])
+        counts = np.add.reduceat(_values(cells["counts"], np.int32)[order], first, dtype=np.int64)
+        (names, word), contexts, once = np.unique(words[first], return_inverse=True), contexts[first], counts == 1
+        kinds = np.bincount(word)  # contexts per word: its customers at the parent, at least
+        columns = [
+            names, np.bincount(word, counts).astype(np.int64), np.bincount(word[once], minlength=len(names)).astype(np.int32), contexts[once],
+            np.bincount(word[~once], minlength=len(names)).astype(np.int32), contexts[~once], counts[~once],
+        ]
+        facts = [counts.sum(), len(names), once.sum(), (counts == 2).sum(), (kinds == 1).sum(), (kinds == 2).sum()]
+        return pd.DataFrame([[group[0], *(x.tobytes() for x in columns), *map(int, facts)]])
+
+    cells = docs.select(F.col(text).alias("text")).mapInPandas(count, "part int, names binary, sizes binary, contexts binary, counts binary")
+    return cells.groupBy("part").applyInPandas(merge, ", ".join([_TABLE, *(f"{x} long" for x in _FACTS)]))
+
+
+def _add_up(sent: DataFrame, bars: DataFrame) -> DataFrame:
+    """Add the tables that were sent to each context to those in ``bars``.
+
+    Every sender gets the sums for the contexts it named; the row of sender -1 has all of a part.
+    """
+
+    def add(group: tuple, cells: pd.DataFrame, bar: pd.DataFrame) -> pd.DataFrame:
+        names, at = _values(bar["names"], np.uint64), [np.frombuffer(x, np.uint64) for x in cells["names"]]
+        at = [np.searchsorted(names, x) for x in at]
+        tables = np.zeros(len(names)) if bar["tables"].isna().all() else _values(bar["tables"], np.float64).copy()
+        for places, cell in zip(at, cells["tables"]):
+            tables[places] += np.frombuffer(cell, np.float64)
+        rows = [(sender, group[0], None, tables[places].tobytes(), 0.0) for sender, places in zip(cells["sender"], at)]
+        return pd.DataFrame([*rows, (group[0], -1, names.tobytes(), tables.tobytes(), 0.0)])
+
+    return sent.groupBy("part").cogroup(bars.groupBy("part")).applyInPandas(add, _SENT)
+
+
+def _seat(table: DataFrame, sums: DataFrame, model: PitmanYor, samples: int) -> DataFrame:
+    """Seat all customers, given the tables per context in ``sums``; without any, at one table per word.
+
+    Each part sends its mean tables to their contexts; its row of sender -1 keeps them per count.
+    """
+    edges, discount = _edges(model.parts), model.discounts[0]
+
+    def seat(group: tuple, known: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
+        ones, sizes, counts = _values(known["ones"], np.int32), _values(known["sizes"], np.int32), _values(known["counts"], np.int64)
+        word, (contexts, context) = np.repeat(np.arange(len(sizes)), sizes), np.unique(_values(known["contexts"], np.uint64), return_inverse=True)
+        tables, mean, now = np.ones(len(counts)), np.ones(len(counts)), None
+        if len(sums) and len(counts):
+            rng, mean = np.random.default_rng(group[0]), np.zeros(len(counts))
+            open_weight = STRENGTH + discount * _values(sums.sort_values("sender")["tables"], np.float64)[context]
+            for step in range(SWEEPS + samples):
+                chance = model.known_word(ones + np.bincount(word, tables, len(ones)))[word]
+                new, new_weight = reseat(counts, open_weight * chance, discount, rng)
+                # The lots' product of weights corrects the seating in turn to the exact conditional.
+                taken = np.ones(len(counts), bool) if now is None else np.log(rng.random(len(counts))) < new_weight - now
+                tables, now = np.where(taken, new, tables), np.where(taken, new_weight, new_weight if now is None else now)
+                mean += tables / samples if step >= SWEEPS else 0
+        cells = _cells(edges, contexts, {"tables": np.bincount(context, mean, len(contexts))}).assign(sender=group[0], total=0.0)
+        own = pd.DataFrame({"part": group[0], "sender": -1, "names": [None], "tables": [mean.tobytes()], "total": float(ones.sum() + mean.sum())})
+        return pd.concat([own, cells])[["part", "sender", "names", "tables", "total"]]
+
+    known = table.select("part", "ones", "sizes", "contexts", "counts")
+    return known.groupBy("part").cogroup(sums.where("sender >= 0").groupBy("part")).applyInPandas(seat, _SENT)
 
 
 def fit(docs: DataFrame, text: str = "text") -> PitmanYor:
@@ -126,110 +195,102 @@ def fit(docs: DataFrame, text: str = "text") -> PitmanYor:
     parts = max(1, size // 20 // PART_PAIRS)
     edges, path = _edges(parts), work_dir(spark, "pitman-yor")
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield _cells(edges, *np.unique(token_pairs(batch["text"].tolist())[1], return_counts=True))
-
-    def merge(group: tuple, cells: pd.DataFrame) -> pd.DataFrame:
-        pairs, which = np.unique(np.frombuffer(b"".join(cells["c0"]), np.uint64), return_inverse=True)
-        counts = np.bincount(which, np.frombuffer(b"".join(cells["c1"]), np.int64)).astype(np.int64)
-        return pd.DataFrame({"part": [group[0]], "pairs": [pairs.tobytes()], "counts": [counts.tobytes()]})
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{path}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{path}/{name}")
 
-    cells = docs.select(F.col(text).alias("text")).mapInPandas(count, "part int, c0 binary, c1 binary")
-    cells.groupBy("part").applyInPandas(merge, "part int, pairs binary, counts binary").write.parquet(path)
-    table = spark.read.parquet(path)
+    table = stored(_count(docs, text, edges), "counts")
+    tokens, words, *ones_twos = (x or 0 for x in table.agg(*map(F.sum, _FACTS)).first())
+    discounts = tuple(min(0.95, max(0.05, one / max(one + 2 * two, 1))) for one, two in (ones_twos[:2], ones_twos[2:]))
 
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def send_ones(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch.itertuples():
-                pairs, counts = np.frombuffer(row.pairs, np.uint64), np.frombuffer(row.counts, np.int64)
-                contexts = (pairs & _LOW).astype(np.int64)
-                word = np.cumsum(np.r_[True, np.diff(pairs & ~_LOW) != 0]) - 1
-                kinds = np.bincount(word)  # contexts per word: its customers at the parent, at least
-                facts = [*np.bincount(contexts, counts, CONTEXTS), *np.bincount(contexts, minlength=CONTEXTS), len(kinds),
-                         (counts == 1).sum(), (counts == 2).sum(), (kinds == 1).sum(), (kinds == 2).sum()]
-                yield pd.DataFrame({"fact": range(len(facts)), "n": np.array(facts, float)})
-
-    facts = np.zeros(2 * CONTEXTS + 5)
-    for row in table.mapInPandas(describe, "fact int, n double").groupBy("fact").agg(F.sum("n").alias("n")).collect():
-        facts[row["fact"]] = row["n"]
-    words, *ones_twos = facts[2 * CONTEXTS :]
-    discounts = tuple(min(0.95, max(0.05, one / max(one + 2 * two, 1))) for one, two in (ones_twos[:2], ones_twos[2:]))
-    model = PitmanYor(path, parts, int(facts[:CONTEXTS].sum()), int(words), facts[:CONTEXTS], discounts, facts[CONTEXTS : 2 * CONTEXTS])
-    for _ in range(ROUNDS):
-        def sweep(batches: Iterator[pd.DataFrame], model: PitmanYor = model) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for row in batch.itertuples():
-                    pairs = np.frombuffer(row.pairs, np.uint64)
-                    chain = model.seatings(pairs, np.frombuffer(row.counts, np.int64), row.part)
-                    for _ in range(SWEEPS):
-                        tables, _ = next(chain)
-                    yield pd.DataFrame({"context": range(CONTEXTS), "n": np.bincount((pairs & _LOW).astype(np.int64), tables, CONTEXTS)})
-
-        tables = np.zeros(CONTEXTS)
-        for row in table.mapInPandas(sweep, "context int, n double").groupBy("context").agg(F.sum("n").alias("n")).collect():
-            tables[row["context"]] = row["n"]
-        model = replace(model, tables=tables)
+            for cell in batch["one_contexts"]:
+                names, tables = np.unique(np.frombuffer(cell, np.uint64), return_counts=True)
+                yield _cells(edges, names, {"tables": tables.astype(float)}).assign(sender=0, total=0.0)
+
+    no_tables = table.select("part", "names", F.lit(None).cast("binary").alias("tables"))
+    bars = stored(_add_up(table.select("one_contexts").mapInPandas(send_ones, _SENT), no_tables).where("sender < 0"), "bars")
+    model, sums = PitmanYor(path, parts, tokens, words, discounts, 0.0), bars
+    for step in range(ROUNDS + 1):
+        last = step == ROUNDS
+        seats = stored(_seat(table, sums, model, SAMPLES if last else 1), "seats" if last else f"seats-{step}")
+        model = PitmanYor(path, parts, tokens, words, discounts, seats.agg(F.sum("total")).first()[0] or 0.0)
+        sums = _add_up(seats.where("sender >= 0"), bars)
+    stored(sums.where("sender < 0"), "tables")
     return model
 
 
+def _known(spark: SparkSession, model: PitmanYor) -> DataFrame:
+    """Per part, the counts with their mean seats, and the tables of its words as contexts."""
+    counts = spark.read.schema(_TABLE).parquet(f"{model.path}/counts")
+    seats, tables = (spark.read.schema(_SENT).parquet(f"{model.path}/{x}").where("sender < 0") for x in ("seats", "tables"))
+    return counts.join(seats.select("part", F.col("tables").alias("seats")), "part").join(tables.select("part", "tables"), "part")
+
+
+def _pair_keys(words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    return mix(words + mix(contexts * np.uint64(0xE7037ED1A0B428DB)))
+
+
 def score(docs: DataFrame, model: PitmanYor, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, n_tokens, n_known, base_score, score`` for every row of ``docs``.
 
     ``score`` is the log10 probability of the text and its end; ``n_known`` counts the tokens
     seen in training. ``base_score`` is the same under add-one estimates of single words.
     """
-    edges, words, tokens = _edges(model.parts), model.words, model.tokens
+    edges, words, tokens, discount = _edges(model.parts), model.words, model.tokens, model.discounts[0]
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     block = F.pmod(F.xxhash64(key, text), F.lit(max(1, size // BLOCK_BYTES))).cast("int")
     # Both uses below need the texts dealt out by block, so Spark shuffles them once.
     blocks = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), block.alias("block"))
 
     def ask(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return _cells(edges, np.unique(token_pairs(rows["text"].tolist())[1])).assign(block=group[0])
+        _, names, word, before = token_pairs(rows["text"].tolist())
+        pairs = np.unique(word * len(names) + before)
+        sizes = np.bincount(pairs // len(names), minlength=len(names)).astype(np.int32)
+        return _cells(edges, names, {"sizes": sizes}, {"contexts": names[pairs % len(names)]}).assign(block=group[0])
 
     def answer(group: tuple, asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        pairs = np.frombuffer(b"".join(known["pairs"]), np.uint64)
-        counts = np.frombuffer(b"".join(known["counts"]), np.int64)
-        names, first, word = np.unique(pairs & ~_LOW, return_index=True, return_inverse=True)
-        totals = np.bincount(word, counts, len(names))
-        own, parent, chain = np.zeros(len(pairs)), np.zeros(len(names)), model.seatings(pairs, counts, group[0])
-        for step in range(SWEEPS + SAMPLES if len(pairs) else 0):
-            tables, chance = next(chain)
-            if step >= SWEEPS:
-                own += (counts - model.discounts[0] * tables) / SAMPLES
-                parent += chance[first] / SAMPLES
-        passed_on, rest = model.passed_on(), STRENGTH + model.customers
+        names, ones, sizes = _values(known["names"], np.uint64), _values(known["ones"], np.int32), _values(known["sizes"], np.int32)
+        seats, word = _values(known["seats"], np.float64), np.repeat(np.arange(len(sizes)), sizes)
+        # Each with a last entry for words and pairs that are not known.
+        chances = np.r_[model.known_word(ones + np.bincount(word, seats, len(ones))), model.new_word()]
+        totals, tables = np.r_[_values(known["totals"], np.int64), 0], np.r_[_values(known["tables"], np.float64), 0]
+        once = _pair_keys(np.repeat(names, ones), _values(known["one_contexts"], np.uint64))
+        keys = np.r_[once, _pair_keys(names[word], _values(known["contexts"], np.uint64))]
+        order = np.argsort(keys)
+        keys, own = keys[order], np.r_[np.r_[np.full(len(once), 1 - discount), _values(known["counts"], np.int64) - discount * seats][order], 0]
+
+        def places(sorted_: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+            at = np.searchsorted(sorted_, wanted)
+            return np.where(np.r_[sorted_, np.uint64(0)][at] == wanted, at, len(sorted_))
+
         out = []
         for row in asked.itertuples():
-            wanted = np.frombuffer(row.c0, np.uint64)
-            context = (wanted & _LOW).astype(np.int64)
-            chance, count = np.full(len(wanted), model.new_word()), np.zeros(len(wanted), np.int64)
-            if len(pairs):
-                at = np.minimum(np.searchsorted(names, wanted & ~_LOW), len(names) - 1)
-                seen = names[at] == wanted & ~_LOW
-                chance, count = np.where(seen, parent[at], chance), np.where(seen, totals[at], 0).astype(np.int64)
-            chance = chance * passed_on[context]
-            if len(pairs):
-                at = np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)
-                chance += np.where(pairs[at] == wanted, own[at] / rest[context], 0)
-            out.append((row.block, group[0], np.log10(chance).astype(np.float32).tobytes(), count.tobytes()))
-        return pd.DataFrame(out, columns=["block", "part", "chances", "counts"])
+            wanted = np.frombuffer(row.names, np.uint64)
+            at = places(names, wanted)
+            pairs = _pair_keys(np.repeat(wanted, np.frombuffer(row.sizes, np.int32)), np.frombuffer(row.contexts, np.uint64))
+            found = chances[at].astype(np.float32), totals[at], tables[at].astype(np.float32), own[places(keys, pairs)].astype(np.float32)
+            out.append((row.block, group[0], *(x.tobytes() for x in found)))
+        return pd.DataFrame(out, columns=["block", "part", "chances", "totals", "tables", "own"])
 
     def total(group: tuple, rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        sizes, pairs = token_pairs(rows["text"].tolist())
-        which, answers = np.unique(pairs, return_inverse=True)[1], answers.sort_values("part")
-        chances = np.frombuffer(b"".join(answers["chances"]), np.float32).astype(float)[which]
-        counts = np.frombuffer(b"".join(answers["counts"]), np.int64)[which]
-        starts = np.cumsum(sizes) - sizes
+        sizes, names, word, before = token_pairs(rows["text"].tolist())
+        pair, answers = np.unique(word * len(names) + before, return_inverse=True)[1], answers.sort_values("part")
+        chances, tables, own = (_values(answers[x], np.float32).astype(float) for x in ("chances", "tables", "own"))
+        totals = _values(answers["totals"], np.int64)  # a word is as often a context as it occurs
+        passed_on = STRENGTH + discount * tables
+        scores = np.log10((own[pair] + passed_on[before] * chances[word]) / (STRENGTH + totals[before]))
+        starts, counts = np.cumsum(sizes) - sizes, totals[word]
         return pd.DataFrame({
             "key": rows["key"], "n_tokens": sizes, "n_known": np.add.reduceat((counts > 0).astype(np.int64), starts),
-            "base_score": np.add.reduceat(np.log10((counts + 1) / (tokens + words + 1)), starts), "score": np.add.reduceat(chances, starts),
+            "base_score": np.add.reduceat(np.log10((counts + 1) / (tokens + words + 1)), starts), "score": np.add.reduceat(scores, starts),
         })
 
-    asked = blocks.groupBy("block").applyInPandas(ask, "part int, c0 binary, block int")
-    known = docs.sparkSession.read.schema("part int, pairs binary, counts binary").parquet(model.path)
-    answers = asked.groupBy("part").cogroup(known.groupBy("part")).applyInPandas(answer, "block int, part int, chances binary, counts binary")
+    asked = blocks.groupBy("block").applyInPandas(ask, "part int, names binary, sizes binary, contexts binary, block int")
+    answers = asked.groupBy("part").cogroup(_known(docs.sparkSession, model).groupBy("part")).applyInPandas(
+        answer, "block int, part int, chances binary, totals binary, tables binary, own binary"
+    )
     kind = docs.schema[key].dataType.simpleString()
     scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         total, f"key {kind}, n_tokens long, n_known long, base_score double, score double"

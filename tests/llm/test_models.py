@@ -74,6 +74,30 @@ def test_language_model_is_a_distribution(spark, rows):
     assert found[8].score < min(found[i].score for i in range(1, 8)) and pairs.sum() < 1
 
 
+def test_language_model_follows_the_previous_word(rows):
+    # 300 made-up words, each always followed by the same other one.
+    texts = [f"a{i} b{i}" for i in range(300) for _ in range(20)]
+    model = pitman_yor.fit(rows(texts))
+    found = {r.doc_id: r.score for r in pitman_yor.score(rows([x for i in range(300) for x in (f"a{i} b{i}", f"a{i} b{(i + 1) % 300}")]), model).collect()}
+    # All that is open is which pair a text has: one in 300.
+    assert all(-2.8 < found[i] < -2.3 for i in range(0, 600, 2))
+    assert all(found[i] < found[i - 1] - 2 for i in range(1, 600, 2))
+
+
+def test_language_model_scores_the_same_in_many_parts(rows, monkeypatch):
+    pick = random.Random(6)
+    words = [f"w{i}" for i in range(40)]
+    docs = rows([" ".join(pick.choices(words, weights=range(1, 41), k=20)) for _ in range(200)])
+    monkeypatch.setattr(pitman_yor, "SAMPLES", 200)  # so that chance hardly shows
+    tries, found = rows(["", "w9 new", "new w9", *(f"w39 {w}" for w in words)]), []
+    for size in (pitman_yor.PART_PAIRS, 100):
+        monkeypatch.setattr(pitman_yor, "PART_PAIRS", size)
+        model = pitman_yor.fit(docs)
+        found.append((model.parts, [r.score for r in pitman_yor.score(tries, model).orderBy("doc_id").collect()]))
+    assert found[0][0] == 1 < found[1][0]
+    assert found[0][1] == pytest.approx(found[1][1], abs=0.1)
+
+
 def test_empty_tables(rows):
     empty = rows(["x"]).where("false")
     assert pitman_yor.score(empty, pitman_yor.fit(empty)).count() == 0
