@@ -111,11 +111,11 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     The edit puts the beginning of the next document in place of the last half.
     """
     docs = documents(spark, data_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    prints = syncmers.with_next(docs, ["text"], {"print": syncmers.fingerprint(F.col("text"))})
+    prints = syncmers.with_next(docs, ["text"], {"print": syncmers.anchors(F.col("text"))})
     n = F.char_length("text")
     half = F.floor(n / 2).cast("int")
     edited = prints.select("doc_id", n.cast("long").alias("n_chars"), "print", "next_print", F.concat(F.left("text", n - half), F.left("next_text", half)).alias("edited"))
-    both = edited.select("*", syncmers.fingerprint(F.col("edited")).alias("edited_print"))
+    both = edited.select("*", syncmers.anchors(F.col("edited")).alias("edited_print"))
     return both.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         syncmers.as_text(F.col("print")).alias("fingerprint"), syncmers.as_text(F.col("edited_print")).alias("edited_fingerprint"),

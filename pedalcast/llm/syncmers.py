@@ -2,7 +2,9 @@
 
 A run of five words is an anchor if the smallest hash among its inner word pairs is that of its
 first or last pair. Whether a run is an anchor depends on its own words alone, so texts that share
-a passage share its anchors, wherever it stands. A fingerprint keeps the 64 smallest anchor hashes.
+a passage share its anchors, wherever it stands. A fingerprint is all anchors with their places, so
+it grows with the text. Two texts match where an anchor follows the one before it at the same
+distance in both: the anchors of a shared passage do so, chance meetings of a single anchor don't.
 
 Everything is built from Spark expressions. Null texts are empty texts, with an empty fingerprint.
 A text without any anchor has one, the hash of all its words.
@@ -16,7 +18,6 @@ from pyspark.sql import functions as F
 from pedalcast.llm.decontamination import let
 
 RUN = 5
-SIZE = 64
 
 
 def anchors(text: Column) -> Column:
@@ -40,20 +41,34 @@ def anchors(text: Column) -> Column:
     return F.when(body == "", F.array().cast("array<struct<place:int,hash:int>>")).otherwise(let(F.split(body, r"\s+"), of_words))
 
 
-def fingerprint(text: Column) -> Column:
-    """The text's smallest distinct anchor hashes, rising."""
-    return F.slice(F.sort_array(F.array_distinct(anchors(text)["hash"])), 1, SIZE)
+def as_text(print_: Column) -> Column:
+    """Sixteen hexadecimal digits per anchor: eight of its place and eight of its hash."""
+    def digits(anchor: Column) -> Column:
+        packed = F.shiftleft(anchor["place"].cast("long"), 32).bitwiseOR(anchor["hash"].cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))
+        return F.lpad(F.hex(packed), 16, "0")
 
+    return F.lower(F.array_join(F.transform(print_, digits), ""))
 
-def as_text(print_: Column) -> Column:
-    """A fingerprint as eight hexadecimal digits per anchor."""
-    return F.lower(F.array_join(F.transform(print_, lambda h: F.lpad(F.hex(h.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), ""))
+
+def steps(print_: Column) -> Column:
+    """The distinct steps from anchor to anchor: a hash of both and of their distance. The first has none before it."""
+    def of_anchors(anchors: Column) -> Column:
+        def step(anchor: Column, i: Column) -> Column:
+            before = F.get(anchors, i - 1)
+            return F.xxhash64(before["hash"], anchor["place"] - before["place"], anchor["hash"])
+
+        return F.array_distinct(F.transform(anchors, step))
+
+    return let(print_, of_anchors)
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The share of anchors that two fingerprints have in common; 1 for two empty ones."""
-    most = F.greatest(F.size(a), F.size(b))
-    return F.when(most == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a, b)) / most)
+    """The share of steps that two fingerprints have in common; 1 for two empty ones."""
+    def share(a: Column, b: Column) -> Column:
+        most = F.greatest(F.size(a), F.size(b))
+        return F.when(most == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a, b)) / most)
+
+    return let(steps(a), lambda x: let(steps(b), lambda y: share(x, y)))
 
 
 def with_next(

@@ -77,12 +77,26 @@ def test_finds_whole_and_edited_benchmark_items(spark, rows):
 
 def test_fingerprints_follow_shared_text(rows, texts):
     half = " ".join(words(1, 200)[:100] + words(11, 100))
-    prints = rows([*texts, half]).select("doc_id", syncmers.fingerprint(F.col("text")).alias("p"))
+    prints = rows([*texts, half]).select("doc_id", syncmers.anchors(F.col("text")).alias("p"))
     pairs = prints.alias("a").join(prints.alias("b")).select("a.doc_id", F.col("b.doc_id").alias("other"), syncmers.likeness(F.col("a.p"), F.col("b.p")).alias("like"))
     like = {(r.doc_id, r.other): r["like"] for r in pairs.collect()}
     assert like[5, 6] == 1 and like[0, 1] == 1 and like[3, 4] == 0 and 0.3 < like[5, len(texts)] < 0.7
 
 
+def test_fingerprints_of_long_texts_show_a_shared_passage(rows):
+    shared = words(20, 200)
+    long = [" ".join(words(seed, 4000) + shared + words(seed + 1, 4000)) for seed in (21, 23)]
+    # The same anchors in another order: every run of seven words stands elsewhere.
+    mixed = [" ".join(" ".join(shared[i : i + 7]) for i in order) for order in (range(0, 196, 7), range(189, -1, -7))]
+    a, b, c, d = (F.lit(x) for x in [*long, *mixed])
+    pairs = rows(["x"]).select(
+        syncmers.likeness(syncmers.anchors(a), syncmers.anchors(b)).alias("passage"), F.size(syncmers.anchors(a)).alias("n"),
+        syncmers.likeness(syncmers.anchors(c), syncmers.anchors(d)).alias("mixed"), syncmers.as_text(syncmers.anchors(c)).alias("text"),
+    ).first()
+    assert 0.015 < pairs.passage < 0.03 and pairs.n > 3000
+    assert 0 < pairs.mixed < 0.6 and len(pairs.text) % 16 == 0
+
+
 @pytest.mark.parametrize("blocks", [1, 4])
 def test_next_document_wraps_round(rows, texts, blocks):
     docs = rows(texts).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
