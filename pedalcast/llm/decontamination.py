@@ -1,11 +1,8 @@
-"""Finds benchmark passages in a corpus by SimHash over item-sized windows.
+"""Finds benchmark passages in a corpus by comparing item-sized windows.
 
 Wherever a document shares five words in a row with a benchmark item, the window of the item's
-length that lines both up gets a SimHash fingerprint of its words. (A window without such a
-stretch has similarity zero, so its fingerprint is never needed.) Fingerprints are cut into eight
-blocks; two that are at most 15 bits apart agree in some block up to one bit, so an equality join
-on blocks and their one-bit neighbours meets every pair within that radius. The similarity of
-their bags of five-word shingles then decides.
+length that lines both up is compared with it. The similarity of their bags of five-word shingles
+decides. A window without such a stretch has similarity zero, so none that is alike is missed.
 
 Everything is built from Spark expressions. Words are runs of letters and digits in any case.
 Null texts have no words; items of fewer than five words are too short to tell and match nothing.
@@ -20,8 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE = 5
-RADIUS = 15
-BLOCKS = 8
 #: Benchmark shingles that are broadcast at a time; a larger benchmark takes more rounds.
 BROADCAST_SHINGLES = 50_000
 
@@ -41,23 +36,6 @@ def shingles_of(words: Column) -> Column:
     return F.transform(starts, lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(SHINGLE))))
 
 
-def simhash(words: Column) -> Column:
-    """A bit is 1 if over half of the words' hashes have it."""
-    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
-
-    def fingerprint(hashes: Column) -> Column:
-        def set_in(bit: Column) -> Column:
-            return F.aggregate(hashes, zero, lambda n, h: n + F.call_function("shiftrightunsigned", h, bit).bitwiseAND(one))
-
-        bits = F.transform(
-            F.sequence(F.lit(0), F.lit(63)),
-            lambda bit: F.when(2 * set_in(bit) > F.size(hashes), F.call_function("shiftleft", one, bit)).otherwise(zero),
-        )
-        return F.aggregate(bits, zero, Column.bitwiseOR)
-
-    return let(F.transform(words, lambda w: F.xxhash64(w)), fingerprint)
-
-
 def similarity(a: Column, b: Column) -> Column:
     """Shared weight of two bags of shingles over the weight of the heavier; a shingle weighs its count."""
     def count(bag: Column, shingle: Column) -> Column:
@@ -67,15 +45,6 @@ def similarity(a: Column, b: Column) -> Column:
     return F.aggregate(shared, F.lit(0), lambda total, x: total + x) / F.greatest(F.size(a), F.size(b))
 
 
-def _blocks(fingerprint: Column, neighbours: bool) -> Column:
-    """(block, value) of the fingerprint's eight blocks, with all values one bit away if asked."""
-    flips = [0, *(1 << b for b in range(8))] if neighbours else [0]
-    return F.array(*(
-        F.struct(F.lit(i).alias("block"), F.shiftrightunsigned(fingerprint, 8 * i).bitwiseAND(F.lit(255)).bitwiseXOR(F.lit(flip)).alias("value"))
-        for i in range(BLOCKS) for flip in flips
-    ))
-
-
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8,
     key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text",
@@ -111,10 +80,10 @@ def _membership(shingles: DataFrame) -> Callable[[Column], Column]:
 
 
 def _search(docs: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
-    n = F.size("item_words")
-    shingles = items.select(n.alias("n"), "item_words", F.posexplode(shingles_of(F.col("item_words"))).alias("at", "shingle")).select(
+    items = items.withColumns({"number": F.xxhash64("item", "item_words"), "n": F.size("item_words")})
+    shingles = items.select("number", "n", "item_words", F.posexplode(shingles_of(F.col("item_words"))).alias("at", "shingle")).groupBy(
         "shingle", "at", "n", F.get("item_words", F.col("at") - 1).alias("previous")
-    ).distinct()
+    ).agg(F.collect_set("number").alias("numbers"))
     words = docs.select("key", words_of(F.col("text")).alias("words")).where(F.size("words") >= SHINGLE)
     maybe = _membership(shingles)
     known = F.transform(shingles_of(F.col("words")), lambda h, i: F.when(maybe(h), F.struct(i.alias("place"), h.alias("shingle"))))
@@ -124,16 +93,13 @@ def _search(docs: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
     start = F.greatest(F.col("place") - F.col("at"), F.lit(0))
     windows = (
         hashed.join(F.broadcast(shingles), "shingle").where(begins)
-        .select("key", start.alias("first_word"), F.slice("words", start + 1, F.col("n")).alias("window"))
+        .select("key", start.alias("first_word"), F.slice("words", start + 1, F.col("n")).alias("window"), F.explode("numbers").alias("number"))
         .distinct()
     )
-    prints = windows.withColumn("print", simhash(F.col("window"))).select("*", F.inline(_blocks(F.col("print"), neighbours=False)))
-    index = items.withColumn("item_print", simhash(F.col("item_words"))).select("*", F.inline(_blocks(F.col("item_print"), neighbours=True)))
-    near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
-    pairs = prints.join(F.broadcast(index), ["block", "value"]).where(near).select("key", "first_word", "window", "item", "item_words").distinct()
-    scored = pairs.select(
+    bags = items.select("number", "item", shingles_of(F.col("item_words")).alias("bag"))
+    scored = windows.join(F.broadcast(bags), "number").select(
         "key", "item", "first_word", F.size("window").alias("n_words"),
-        let(shingles_of(F.col("window")), lambda a: let(shingles_of(F.col("item_words")), lambda b: similarity(a, b))).alias("similarity"),
+        let(shingles_of(F.col("window")), lambda bag: similarity(bag, F.col("bag"))).alias("similarity"),
     ).where(F.col("similarity") >= threshold)
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("before"), "n_words"))
     return scored.groupBy("key", "item").agg(best.alias("best")).select(

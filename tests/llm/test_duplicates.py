@@ -75,6 +75,14 @@ def test_finds_whole_and_edited_benchmark_items(spark, rows):
     assert decontamination.find_leaks(rows(texts), benchmark.where("false")).count() == 0
 
 
+def test_finds_every_item_whose_end_was_rewritten(spark, rows):
+    item = words(30, 40)
+    # 29 of the 36 runs of five words are left.
+    texts = [" ".join(words(100 + i, 10) + item[:33] + words(500 + i, 20)) for i in range(300)]
+    found = decontamination.find_leaks(rows(texts), spark.createDataFrame([(1, " ".join(item))], "item_id int, text string")).collect()
+    assert {(r.doc_id, r.first_word, round(r.similarity, 3)) for r in found} == {(i, 10, 0.806) for i in range(300)}
+
+
 def test_fingerprints_follow_shared_text(rows, texts):
     half = " ".join(words(1, 200)[:100] + words(11, 100))
     prints = rows([*texts, half]).select("doc_id", syncmers.anchors(F.col("text")).alias("p"))
