@@ -17,8 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Rows that the fit takes at most: known good texts, and unlabelled ones. Rows are taken by a
-#: hash of their keys, so the sample is the same in every run.
+#: Rows that the risk is taken over at most: known good texts, and unlabelled ones. Rows are taken
+#: by a hash of their keys, so the sample is the same in every run.
 MAX_POSITIVE = 10_000
 MAX_UNLABELLED = 30_000
 
@@ -57,14 +57,13 @@ class QualityModel:
 
 
 def minimise_risk(
-    positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 400, rate: float = 0.05, decay: float = 1e-4
+    positive: np.ndarray, unlabelled: np.ndarray, prior: float, mean: np.ndarray, scale: np.ndarray, steps: int = 400, rate: float = 0.05, decay: float = 1e-4
 ) -> QualityModel:
     """Fit a linear model by the non-negative risk with logistic loss, using Adam on all rows.
 
     Where the estimated loss on bad texts falls below zero, the step goes up its gradient
     instead, which undoes the overfitting that caused it.
     """
-    mean, scale = unlabelled.mean(0), unlabelled.std(0) + np.float32(1e-3)
     p, u = (np.c_[(x - mean) / scale, np.ones(len(x), np.float32)] for x in (positive, unlabelled))
     w, m, v = np.zeros(p.shape[1], np.float32), 0.0, 0.0
     for step in range(1, steps + 1):
@@ -79,12 +78,31 @@ def minimise_risk(
     return QualityModel(mean, scale, w[:-1], float(w[-1]), prior)
 
 
+def mean_and_scale(docs: DataFrame, text: str = "text") -> tuple[np.ndarray, np.ndarray]:
+    """Mean and scale of each feature over all texts of ``docs``."""
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n, sums, squares = 0, np.zeros(WIDTH), np.zeros(WIDTH)
+        for batch in batches:
+            for body in batch["text"]:
+                row = features(body).astype(float)
+                n, sums, squares = n + 1, sums + row, squares + row**2
+        yield pd.DataFrame({"feature": range(WIDTH), "n": n, "total": sums, "squares": squares})
+
+    shares = docs.select(F.col(text).alias("text")).mapInPandas(add_up, "feature int, n long, total double, squares double")
+    rows = shares.groupBy("feature").agg(F.sum("n"), F.sum("total"), F.sum("squares")).orderBy("feature").collect()
+    _, n, total, squares = np.array(rows, float).T
+    mean = total / n
+    return mean.astype(np.float32), (np.sqrt(np.maximum(squares / n - mean**2, 0)) + 1e-3).astype(np.float32)
+
+
 def fit(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
     max_positive: int = MAX_POSITIVE, max_unlabelled: int = MAX_UNLABELLED,
 ) -> QualityModel:
     """Fit on the texts of ``docs`` that ``labels`` call good (1), and on texts without a label.
 
+    Where every text has a label, all texts serve as the unlabelled ones.
     The prior is the share of good texts among all labels. Bad labels serve for nothing else.
     Without any good text there is nothing to learn, and every text scores the prior.
     """
@@ -93,6 +111,8 @@ def fit(
     order = F.xxhash64(key), F.col(key)
     good = judged.where(F.col(label) == 1).select(key).distinct().orderBy(*order).limit(max_positive)
     free = docs.select(key).join(judged.select(key), key, "left_anti").orderBy(*order).limit(max_unlabelled)
+    if free.isEmpty():
+        free = docs.select(key).distinct().orderBy(*order).limit(max_unlabelled)
     chosen = good.withColumn("_good", F.lit(True)).union(free.withColumn("_good", F.lit(False)))
 
     @F.pandas_udf("binary")
@@ -107,7 +127,7 @@ def fit(
     if not is_good.any() or is_good.all():
         share = 0.5 if prior is None else min(max(prior, 1e-6), 1 - 1e-6)
         return QualityModel(np.zeros(WIDTH), np.ones(WIDTH), np.zeros(WIDTH), float(np.log(share / (1 - share))), share)
-    return minimise_risk(table[is_good], table[~is_good], prior)
+    return minimise_risk(table[is_good], table[~is_good], prior, *mean_and_scale(docs, text))
 
 
 def score(text: Column, model: QualityModel) -> Column:

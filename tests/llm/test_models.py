@@ -59,6 +59,18 @@ def test_quality_separates_held_out_junk(spark, rows):
     assert docs.select(quality.score(F.col("text"), nothing).alias("s")).distinct().count() == 1
 
 
+def test_quality_learns_where_every_text_has_a_label(spark, rows):
+    pick = random.Random(7)
+    # Made-up junk: symbols after each word.
+    texts = [sentence(pick, "en", 40) if i % 5 else sentence(pick, "en", 40).replace(" ", "$$$ ### ") for i in range(200)]
+    docs = rows(texts)
+    model = quality.fit(docs, spark.createDataFrame([(i, int(i % 5 > 0)) for i in range(200)], "doc_id long, quality int"), max_unlabelled=150)
+    found = {r.doc_id: r.score for r in docs.select("doc_id", quality.score(F.col("text"), model).alias("score")).collect()}
+    assert min(found[i] for i in range(200) if i % 5) > max(found[i] for i in range(0, 200, 5))
+    shapes = np.stack([quality.features(x) for x in texts])
+    assert model.mean == pytest.approx(shapes.mean(0), abs=1e-4) and model.scale == pytest.approx(shapes.std(0) + 1e-3, abs=1e-3)
+
+
 def test_language_model_is_a_distribution(spark, rows):
     pick = random.Random(5)
     texts = [None, "", *(sentence(pick, "en", pick.randrange(1, 60)) for _ in range(300))]
