@@ -16,6 +16,7 @@ from pedalcast.llm import (
     language,
     pitman_yor,
     quality,
+    quality_rules,
     sharding,
     simhash_dedup,
     substring_dedup,
@@ -129,3 +130,15 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = pitman_yor.fit(docs.where(~held_out))
     scored = pitman_yor.score(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by two fixed rules, and then by rules learned from the labelled ones."""
+    docs, counts = documents(spark, data_dir), F.col("counts")
+    rules = quality_rules.fit(docs, spark.read.parquet(table_path(data_dir, "labels")))
+    failed = (counts["n_words"] < 10) | (100 * counts["n_repeat_words"] > 20 * counts["n_words"])
+    counted = docs.select("doc_id", quality_rules.counts_of(F.col("text")).alias("counts"))
+    return counted.select(
+        "doc_id", *(counts[name].alias(name) for name in quality_rules.COUNTS[:5]),
+        failed.alias("base_failed"), (~failed & quality_rules.verdict(rules, counts)).alias("kept"),
+    )
