@@ -27,7 +27,7 @@ SWITCH = 12.0
 #: A language competes for a script that holds at least this share of its letters.
 SCRIPT_SHARE = 0.01
 #: Characters that are scored at a time.
-CHARS_AT_ONCE = 1_000_000
+CHARS_AT_ONCE = 500_000
 
 #: First code points of stretches of the character table, each mostly of one script (or group).
 SCRIPT_STARTS = np.array([
@@ -54,9 +54,19 @@ SCRIPT_STARTS = np.array([
 
 
 @cache
-def _letters() -> np.ndarray:
-    """Which code points are letters or marks on them; beyond the table all count as letters."""
-    return np.array([unicodedata.category(chr(c))[0] in "LM" for c in range(0x30000)])
+def _kinds() -> np.ndarray:
+    """1 for code points that are letters, 2 for marks on them, and 0 for others; no letter is beyond the table."""
+    return np.array(["LM".find(unicodedata.category(chr(c))[0]) + 1 for c in range(0x40000)], np.uint8)
+
+
+def _in_words(codes: np.ndarray) -> np.ndarray:
+    """Which characters belong to a word: letters, and marks behind them."""
+    kind = _kinds()[np.minimum(codes, 0x3FFFF)]
+    if not (kind == 2).any():
+        return kind == 1
+    place = np.arange(len(codes))
+    last_letter, last_gap = (np.maximum.accumulate(np.where(kind == k, place, -1)) for k in (1, 0))
+    return (kind > 0) & (last_letter > last_gap)
 
 
 @dataclass(frozen=True)
@@ -72,7 +82,7 @@ class _Words:
 def _words(texts: list[str]) -> _Words:
     lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
     codes = np.frombuffer(("\n".join(texts) + "\n").encode("utf-32-le"), "<u4").astype(np.int64)
-    letter = _letters()[np.minimum(codes, 0x2FFFF)]
+    letter = _in_words(codes)
     before = np.r_[False, letter[:-1]]
     first = np.flatnonzero(letter & ~before)
     ends = np.flatnonzero(~letter & before)
@@ -93,15 +103,15 @@ def _words(texts: list[str]) -> _Words:
     return _Words(doc, first - (bounds - lengths)[doc], ends - first, script, slots, np.array(grams).reshape(3, -1))
 
 
-def _pieces(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
-    """Stretches of ``texts`` of about CHARS_AT_ONCE characters, each with its first index."""
-    start, size, some = 0, 0, []
+def _pieces(texts: list[str | None]) -> Iterator[list[str]]:
+    """Stretches of ``texts`` of about CHARS_AT_ONCE characters."""
+    size, some = 0, []
     for i, text in enumerate(texts):
         some.append((text or "").lower())
         size += len(some[-1])
         if size >= CHARS_AT_ONCE or i == len(texts) - 1:
-            yield start, some
-            start, size, some = i + 1, 0, []
+            yield some
+            size, some = 0, []
 
 
 @dataclass(frozen=True)
@@ -118,11 +128,13 @@ class LanguageModel:
         return np.where(allowed | ~allowed.any(1, keepdims=True), found, found.min(1, initial=0, keepdims=True) - 4 * SWITCH)
 
     def label(self, texts: list[str | None]) -> pd.DataFrame:
-        """Main language, score and spans of each text."""
-        parts = [(start, words, self.word_scores(words)) for start, some in _pieces(texts) for words in [_words(some)]]
-        doc = np.concatenate([start + w.doc for start, w, _ in parts] or [np.zeros(0, np.int64)])
-        begin, length = (np.concatenate([getattr(w, k) for _, w, _ in parts] or [np.zeros(0, np.int64)]) for k in ("start", "length"))
-        path = viterbi(np.concatenate([s for *_, s in parts]) if parts else np.zeros((0, 1)), np.bincount(doc, minlength=len(texts)))
+        """Main language, score and spans of each text. Of languages with equally many letters, the first by name."""
+        return pd.concat([self._label(some) for some in _pieces(texts)] or [self._label([])], ignore_index=True)
+
+    def _label(self, texts: list[str]) -> pd.DataFrame:
+        words = _words(texts)
+        doc, begin, length = words.doc, words.start, words.length
+        path = viterbi(self.word_scores(words), np.bincount(doc, minlength=len(texts)))
         letters = np.bincount(doc * len(self.languages) + path, length, len(texts) * len(self.languages)).reshape(len(texts), -1)
         known = letters.any(1)
         names = np.array([*self.languages, "und"], dtype=object)
@@ -176,7 +188,7 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageMode
         for batch in batches:
             for name, texts in batch.groupby("lang")["text"]:
                 own = total.setdefault(name, np.zeros(BUCKETS + len(SCRIPT_STARTS), np.int64))
-                for _, some in _pieces(texts.tolist()):
+                for some in _pieces(texts.tolist()):
                     words = _words(some)
                     own[:BUCKETS] += np.bincount(words.grams.ravel(), minlength=BUCKETS)
                     own[BUCKETS:] += np.bincount(words.script, words.length, len(SCRIPT_STARTS)).astype(np.int64)
