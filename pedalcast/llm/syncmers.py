@@ -76,8 +76,7 @@ def with_next(
 ) -> DataFrame:
     """``docs`` with ``next_<column>`` from the row of the next smaller key; after the last comes the first.
 
-    ``derived`` columns are worked out once per row, before the rows are ordered, and get their
-    ``next_`` column too.
+    ``derived`` columns are worked out once per row and get their ``next_`` column too.
 
     Keys are numbers; null keys come last, and rows that repeat a key are ordered by the hash of
     their columns. The rows are cut into ``blocks`` ranges of keys (by default as many as the
@@ -111,6 +110,7 @@ def with_next(
     copied = ranged.join(F.broadcast(copies), F.col(key).eqNullSafe(F.col("_key")) & (F.col("_tie") == F.col("_first_tie")))
     copied = copied.select(*docs.columns, F.col("_above").alias("_block"), "_tie", F.lit(True).alias("_copy"))
     window = Window.partitionBy("_block").orderBy("_copy", *order)
-    rows = ranged.union(copied).withColumns(derived)
+    # Only the given columns move; what is derived from them is worked out where the rows arrive.
+    rows = ranged.union(copied).repartition("_block").withColumns(derived)
     following = rows.select("*", *(F.lead(c).over(window).alias(f"next_{c}") for c in [*columns, *derived]))
     return following.where(~F.col("_copy")).drop("_block", "_tie", "_copy")
