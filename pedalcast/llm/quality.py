@@ -64,7 +64,10 @@ def minimise_risk(
     Where the estimated loss on bad texts falls below zero, the step goes up its gradient
     instead, which undoes the overfitting that caused it.
     """
-    p, u = (np.c_[(x - mean) / scale, np.ones(len(x), np.float32)] for x in (positive, unlabelled))
+    p, u = (np.ones((len(x), x.shape[1] + 1), np.float32) for x in (positive, unlabelled))
+    for rows, x in ((p, positive), (u, unlabelled)):
+        np.subtract(x, mean, out=rows[:, :-1])
+        rows[:, :-1] /= scale
     w, m, v = np.zeros(p.shape[1], np.float32), 0.0, 0.0
     for step in range(1, steps + 1):
         at_p, at_u = np.clip(p @ w, -30, 30), np.clip(u @ w, -30, 30)
@@ -121,9 +124,12 @@ def fit(
             yield pd.Series([features(x).tobytes() for x in texts], dtype=object)
 
     # At most max_positive + max_unlabelled keys are broadcast, and as many rows come back.
-    rows = docs.select(key, text).join(F.broadcast(chosen), key).select("_good", shapes(text).alias("row")).toPandas()
-    table = np.frombuffer(b"".join(rows["row"]), np.float32).reshape(-1, WIDTH)
-    is_good = rows["_good"].to_numpy(bool)
+    # They stay in Arrow's buffers, which take less memory than an object for each row.
+    rows = docs.select(key, text).join(F.broadcast(chosen), key).select("_good", shapes(text).alias("row")).toArrow()
+    parts = [np.frombuffer(x.buffers()[2], np.float32, len(x) * WIDTH, x.offset * WIDTH * 4) for x in rows["row"].chunks if len(x)]
+    table = np.concatenate(parts or [np.zeros(0, np.float32)]).reshape(-1, WIDTH)
+    is_good = rows["_good"].to_numpy().astype(bool)
+    del rows, parts
     if not is_good.any() or is_good.all():
         share = 0.5 if prior is None else min(max(prior, 1e-6), 1 - 1e-6)
         return QualityModel(np.zeros(WIDTH), np.ones(WIDTH), np.zeros(WIDTH), float(np.log(share / (1 - share))), share)
