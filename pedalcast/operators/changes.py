@@ -4,11 +4,10 @@ A change is ``(change_id, customer_id, op, first_name, last_name, email,
 changed_at)``; re-delivered rows repeat the whole change.  Order between changes
 of one customer is ``(changed_at, change_id)``, so arrival order does not matter.
 
-The table keeps, beside its rows, a version per key: the order of the change
-that produced the row, or of the delete that removed it.  A change replaces a
-key's state only when it is later than that version, which makes a merge
-idempotent and lets late, older changes arrive in a later run without
-overwriting newer state.
+A table's state is one row per key: the change that its row comes from, or the
+delete that removed it.  Merging adds new changes to the old state and takes the
+latest of each key again.  So a merge is idempotent, and late, older changes that
+arrive in a later run don't overwrite newer state.
 """
 
 from __future__ import annotations
@@ -19,52 +18,33 @@ from pyspark.sql import functions as F
 from pedalcast.functions import utc_date
 from pedalcast.schema import CUSTOMER_COLUMNS, CUSTOMERS_DDL
 
-VERSIONS_DDL = "customer_id BIGINT, changed_at TIMESTAMP, change_id BIGINT, deleted BOOLEAN"
+STATE_COLUMNS = (*CUSTOMER_COLUMNS, "changed_at", "change_id", "deleted")
+STATE_DDL = f"{CUSTOMERS_DDL}, changed_at TIMESTAMP, change_id BIGINT, deleted BOOLEAN"
 HISTORY_DDL = f"{CUSTOMERS_DDL}, valid_from TIMESTAMP, valid_to TIMESTAMP"
 
 
-def latest_changes(changes: DataFrame) -> DataFrame:
-    """The winning change per customer: latest ``changed_at``, then largest
-    ``change_id``.  ``deleted`` marks a delete (op compared ignoring case).
-
-    The aggregate ``max(struct(changed_at, change_id, ...))`` folds each input
-    partition first, so a customer with a third of the feed costs one row
-    per partition in the shuffle."""
-    best = F.max(F.struct("changed_at", "change_id", "op", "first_name", "last_name", "email")).alias("w")
-    return changes.groupBy("customer_id").agg(best).select(
-        "customer_id",
-        "w.changed_at",
-        "w.change_id",
-        (F.lower("w.op") == "delete").alias("deleted"),
-        "w.first_name",
-        "w.last_name",
-        "w.email",
-    )
+def as_states(changes: DataFrame) -> DataFrame:
+    """Each change as the state it leads to; ``deleted`` marks a delete (op compared ignoring case)."""
+    return changes.withColumn("deleted", F.lower("op") == "delete").select(*STATE_COLUMNS)
 
 
-def merge(rows: DataFrame, versions: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply ``changes`` to a table's ``rows`` and ``versions``; returns the new pair.
+def latest(states: DataFrame) -> DataFrame:
+    """The winning state per customer: latest ``changed_at``, then largest ``change_id``.
 
-    Only customers whose winning change is later than their stored version
-    change; all other rows and versions are kept as they are."""
-    win = latest_changes(changes).alias("w")
-    ver = versions.alias("v")
-    newer = (
-        win.join(ver, "customer_id", "left")
-        .where(
-            F.col("v.change_id").isNull()
-            | (F.struct("w.changed_at", "w.change_id") > F.struct("v.changed_at", "v.change_id"))
-        )
-        .select("customer_id", "w.changed_at", "w.change_id", "w.deleted", "w.first_name", "w.last_name", "w.email")
-    )
-    keys = newer.select("customer_id")
-    new_versions = versions.join(keys, "customer_id", "left_anti").unionByName(
-        newer.select("customer_id", "changed_at", "change_id", "deleted")
-    )
-    new_rows = rows.join(keys, "customer_id", "left_anti").unionByName(
-        newer.where(~F.col("deleted")).select(*CUSTOMER_COLUMNS)
+    A state without a time, of a row that no change has led to, is older than all changes.
+    The aggregate folds each input partition first, so a customer with a third of the
+    feed costs one row per partition in the shuffle."""
+    best = F.max(F.struct("changed_at", "change_id", "deleted", *CUSTOMER_COLUMNS[1:])).alias("w")
+    return states.groupBy("customer_id").agg(best).select("customer_id", *(f"w.{c}" for c in STATE_COLUMNS[1:]))
+
+
+def merge_statement(table: str, changes: str) -> str:
+    """``MERGE INTO`` a table of states, in one commit of a format that has it, from a view of :func:`latest` ones."""
+    newer = "struct(c.changed_at, c.change_id) > struct(t.changed_at, t.change_id)"
+    return (
+        f"MERGE INTO {table} t USING {changes} c ON t.customer_id = c.customer_id "
+        f"WHEN MATCHED AND (t.change_id IS NULL OR {newer}) THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *"
     )
-    return new_rows, new_versions
 
 
 def history(changes: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ def write_topics(messages: DataFrame, path: str, kafka_servers: str | None = Non
             .save()
         )
         return
-    messages.write.mode("overwrite").partitionBy("topic").parquet(path)
+    # Static: a topic without messages in this run keeps none of an earlier run's.
+    messages.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("topic").parquet(path)
 
 
 def read_topics(spark: SparkSession, path: str, topics: list[str] | None = None) -> DataFrame:

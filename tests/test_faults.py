@@ -1,4 +1,4 @@
-"""Long and oddly quoted CSV fields, complete error reports, and merges that die half-way."""
+"""Long and oddly quoted CSV fields, and complete error reports."""
 
 import csv as std_csv
 
@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from pedalcast.functions import split_csv_line, utc_date
 from pedalcast.operators import daily
 from pedalcast.operators.csv import RejectedFileError
-from pedalcast.plans import ingest, lakehouse
-from pedalcast.sources import lakehouse as lh
-from pedalcast.sources import tables
+from pedalcast.plans import ingest
 
 
 def split(spark, line):
@@ -35,33 +33,6 @@ def test_all_rejected_files_are_reported(spark, scratch_dir):
     assert spark.read.json(f"{scratch_dir}/rejected").count() == 25
 
 
-def test_a_merge_that_dies_half_way_is_healed_by_a_rerun(spark, data_root, monkeypatch):
-    data_dir, replace, done = f"{data_root}/odd", lh.overwrite, []
-    expected = sorted(map(tuple, lakehouse.lakehouse_customers_apply_changes(spark, data_dir).collect()), key=str)
-    lakehouse._empty_change_tables(spark)
-
-    def dying(df, name):
-        if done:
-            raise RuntimeError("lost")
-        done.append(replace(df, name))
-
-    monkeypatch.setattr(lh, "overwrite", dying)
-    with pytest.raises(RuntimeError):
-        lakehouse.apply_changes(spark, tables.customer_changes(spark, data_dir))
-    monkeypatch.setattr(lh, "overwrite", replace)
-    again = lakehouse.apply_changes(spark, tables.customer_changes(spark, data_dir))
-    assert expected and sorted(map(tuple, again.collect()), key=str) == expected
-
-
-def test_purge_removes_the_files(spark, data_root):
-    table = lakehouse.load_customers(spark, tables.customers(spark, f"{data_root}/odd"))
-    files = table.inputFiles()
-    assert files and spark.read.format("binaryFile").load(files).count() == len(files)
-    lh.drop_table_purge(spark, lakehouse.CUSTOMERS)
-    with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
-        spark.read.format("binaryFile").load(files).count()
-
-
 def test_utc_date_ignores_the_session_time_zone(spark):
     times = spark.sql("select timestamp'2023-10-05 01:00:00Z' as t")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")

@@ -1,9 +1,13 @@
-"""The trips table does not depend on how its runs are cut or repeated; purging removes its files."""
+"""Lakehouse tables don't depend on how their runs are cut, repeated or broken off, and leave no files."""
 
-import os
+import datetime
+import glob
 
+import pytest
 from pyspark.sql import functions as F
 
+from pedalcast.operators import changes as ch
+from pedalcast.operators import daily
 from pedalcast.plans import batch, lakehouse
 from pedalcast.sources import lakehouse as lh
 from pedalcast.sources import tables
@@ -34,9 +38,82 @@ def test_trips_load_once_however_often_published(spark, data_root):
         assert sorted(map(tuple, again.collect()), key=lambda r: r[0]) == expected
 
 
-def test_purge_removes_the_files(spark, data_root):
-    lakehouse.load_customers(spark, tables.customers(spark, f"{data_root}/sf0.001"))
-    files = [f.removeprefix("file://") for f in spark.table(lakehouse.CUSTOMERS).inputFiles()]
-    assert files and all(map(os.path.exists, files))
+def ordered(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_a_merge_breaks_off_without_a_trace(spark, data_root, monkeypatch):
+    """A newer change is lost half-way; neither that nor an older change that comes next may leave a mark."""
+    columns = "change_id long, customer_id long, op string, first_name string, last_name string, email string, changed_at timestamp"
+    day = [datetime.datetime(2023, 10, i) for i in range(1, 6)]
+    old = spark.createDataFrame([(1, 1, "insert", "a", "a", "a", day[1]), (2, 2, "insert", "b", "b", "b", day[1])], columns)
+    new = spark.createDataFrame([(3, 1, "update", "c", "c", "c", day[4]), (4, 2, "DELETE", None, None, None, day[4])], columns)
+    late = spark.createDataFrame([(9, 1, "update", "x", "x", "x", day[3]), (8, 2, "update", "x", "x", "x", day[3])], columns)
+    lakehouse.empty_customers(spark)
+    first = ordered(lakehouse.apply_changes(spark, old))
+
+    def lost(*_):
+        raise RuntimeError("lost")
+
+    for step in ("snapshot", "point_to"):
+        with monkeypatch.context() as broken:
+            broken.setattr(lh, step, lost)
+            with pytest.raises(RuntimeError):
+                lakehouse.apply_changes(spark, new)
+        assert ordered(spark.table(lakehouse.CUSTOMERS)) == first == [(1, "a", "a", "a"), (2, "b", "b", "b")]
+    for _ in range(2):
+        assert ordered(lakehouse.apply_changes(spark, new)) == [(1, "c", "c", "c")]
+        assert ordered(lakehouse.apply_changes(spark, late)) == [(1, "c", "c", "c")]
+
+
+def test_purge_and_expiry_remove_all_files(spark, data_root):
+    customer = tables.customers(spark, f"{data_root}/sf0.001")
+    for _ in range(3):
+        files = lakehouse.load_customers(spark, customer).inputFiles()
+    folder = files[0].removeprefix("file://").split("/snapshot=")[0]
+    found = lambda: glob.glob(f"{folder}/**/*.parquet", recursive=True)
+    assert len({f.split("/snapshot=")[1][:13] for f in found()}) >= 3
+    lh.expire_snapshots(spark, lakehouse.CUSTOMERS, datetime.timedelta(days=1))
+    assert len(lh.snapshots(spark, lakehouse.CUSTOMERS)) >= 3
+    lh.expire_snapshots(spark, lakehouse.CUSTOMERS, datetime.timedelta(0))
+    assert sorted(found()) == sorted(f.removeprefix("file://") for f in files)
+    assert spark.table(lakehouse.CUSTOMERS).count() == customer.count()
+    lakehouse.load_customers(spark, customer)
     lh.drop_table_purge(spark, lakehouse.CUSTOMERS)
-    assert not any(map(os.path.exists, files))
+    assert not found()
+
+
+def test_snapshot_diffs_replay_to_the_table(spark, data_root):
+    for folder in ("odd", "sf0.001"):
+        diffs = lakehouse.lakehouse_customers_snapshot_diff(spark, f"{data_root}/{folder}").collect()
+        final, held = ordered(spark.table(lakehouse.CUSTOMERS)), {}
+        assert {r.load_no for r in diffs} == {1, 2, 3} and {r.change for r in diffs} == {"added", "changed", "removed"}
+        for r in sorted(diffs, key=lambda r: r.load_no):
+            old, new = r[3:6], r[6:]
+            assert r.change == ("added" if r.customer_id not in held else "changed" if r.change == "changed" else "removed")
+            assert held.pop(r.customer_id, (None,) * 3) == old
+            if r.change != "removed":
+                held[r.customer_id] = new
+        assert sorted(((k, *v) for k, v in held.items()), key=repr) == final
+        assert ordered(lakehouse.lakehouse_customers_apply_changes(spark, f"{data_root}/{folder}")) == final
+
+
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_daily_results_equal_the_batch_summary(spark, data_root, mode):
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    try:
+        data_dir = f"{data_root}/odd"
+        expected = ordered(daily.daily_summary(batch.valid_trips(spark, data_dir)))
+        rounded = lambda rows: [(r[0], round(r[1], 6), *r[2:]) for r in rows]
+        assert rounded(ordered(lakehouse.daily_results_upsert(spark, data_dir))) == rounded(expected)
+        late = tables.trip_messages(spark, data_dir).where("topic = 'Topic1'").where(F.col("append_ts") >= F.lit(lakehouse.UPSERT_CUT))
+        again = lakehouse.upsert_daily_results(spark, late.select(F.col("msg_value").alias("value")), "from-2023-11-15")
+        assert rounded(ordered(again)) == rounded(expected)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_merge_statement_parses(spark):
+    """No format with MERGE INTO is installed for tests, so only the statement is checked."""
+    plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(ch.merge_statement("cat.db.customers", "new"))
+    assert plan.nodeName() == "MergeIntoTable"
