@@ -20,6 +20,9 @@ from pedalcast.sources import tables, topics
 
 log = logging.getLogger(__name__)
 
+# What the log of repeated runs over growing files is read by.
+RUN_LOG_SCHEMA = "file_name STRING, row_no BIGINT, key STRING, value STRING, run_no INT, topic STRING"
+
 
 def report_rejected_files(lines: DataFrame, out_dir: str) -> DataFrame:
     """Write one error row per file whose header is too short under ``out_dir`` and
@@ -60,6 +63,26 @@ def ingest(lines: DataFrame, out_dir: str, max_records: int = 0, kafka_servers:
     topics.write_topics(messages.fan_out(encode_ingest(lines, max_records), INGEST_TOPICS), f"{out_dir}/topics", kafka_servers)
 
 
+def ingest_new_records(records: DataFrame, out_dir: str, run_no: int, closed: bool = False) -> None:
+    """Publish to both topics the complete data records that no earlier run has published.
+
+    ``records`` come from files that may still be written (see
+    :func:`~pedalcast.sources.csv_files.read_csv_records`); with ``closed``, a last record without
+    a line end counts as complete.  What earlier runs have published is read from the topics
+    themselves: run N writes ``topics/run_no=N`` and replaces it when it is repeated, so a run that
+    failed leaves no message twice.  Files only grow, so a count per file tells what is new.
+    """
+    spark, log_dir = records.sparkSession, f"{out_dir}/topics"
+    complete = records if closed else records.where("complete")
+    report_rejected_files(complete, f"{out_dir}/rejected/run_no={run_no}")
+    new = encode_ingest(complete)
+    if run_no > 1:
+        log = topics.read_topics(spark, log_dir, [INPUT_TOPIC], RUN_LOG_SCHEMA).where(F.col("run_no") < run_no)
+        published = log.groupBy("file_name").agg(F.max("row_no").alias("_published"))
+        new = new.join(published, "file_name", "left").where(F.col("row_no") > F.coalesce("_published", F.lit(0))).drop("_published")
+    topics.write_topics(messages.fan_out(new, INGEST_TOPICS), f"{log_dir}/run_no={run_no}")
+
+
 # ---------------------------------------------------------------- queries over trip_csv_lines
 
 

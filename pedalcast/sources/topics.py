@@ -32,9 +32,10 @@ def write_topics(messages: DataFrame, path: str, kafka_servers: str | None = Non
     messages.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("topic").parquet(path)
 
 
-def read_topics(spark: SparkSession, path: str, topics: list[str] | None = None) -> DataFrame:
-    """Read a Parquet topic log back; ``topics`` prunes to those partitions."""
-    df = spark.read.parquet(path)
+def read_topics(spark: SparkSession, path: str, topics: list[str] | None = None, schema: str | None = None) -> DataFrame:
+    """Read a Parquet topic log back; ``topics`` prunes to those partitions.  A log that can be
+    without any message needs its ``schema``."""
+    df = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     if topics:
         df = df.where(F.col("topic").isin(*topics))
     return df
