@@ -132,9 +132,8 @@ def summary_from_aggregates(agg: DataFrame, k: int = 3) -> DataFrame:
     order = Window.partitionBy("day", "kind").orderBy(F.col("n").desc(), F.col("station").asc())
     ranked = agg.withColumn("_rank", F.row_number().over(order))
     kind = F.col("kind")
-    kept = ranked.where(
-        (kind == _TOTAL) | ((kind == _START) & (F.col("_rank") == 1)) | ((kind == _VISIT) & (F.col("_rank") <= k))
-    )
+    # By itself, the limit on the rank lets Spark drop most stations before it sorts them.
+    kept = ranked.where(F.col("_rank") <= k).where((kind != _START) | (F.col("_rank") == 1))
     visits = F.array_sort(
         F.collect_list(F.when(kind == _VISIT, F.struct("_rank", "station", F.col("n").alias("count"))))
     )
@@ -196,9 +195,10 @@ def running_daily_totals(trips: DataFrame, order_col: str = "row_no", chunk_rows
     )
 
 
-def late_arrivals_by_day(trips: DataFrame, order=("append_ts", "msg_id")) -> DataFrame:
+def late_arrivals_by_day(trips: DataFrame, order=("append_ts", "msg_id"), after_day: str | None = None) -> DataFrame:
     """``day, trip_count, late_trips`` where a trip is late when some trip with a
-    greater day (text order) was delivered before it, in ``order``.
+    greater day (text order) was delivered before it, in ``order``.  ``after_day`` is
+    the greatest day among trips delivered before all of these.
 
     Each day's first delivery is found by one aggregation.  The earliest of them over
     all later days, one small row per day, is joined back to the trips: a trip is late
@@ -208,7 +208,7 @@ def late_arrivals_by_day(trips: DataFrame, order=("append_ts", "msg_id")) -> Dat
     firsts = trips.groupBy("day").agg(F.min(place).alias("_first"))
     later = Window.orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
     overtaken = firsts.select("day", F.min("_first").over(later).alias("_overtaken"))
-    late = F.coalesce(F.col("_overtaken") < place, F.lit(False))
+    late = F.coalesce(F.col("_overtaken") < place, F.lit(False)) | F.coalesce(F.col("day") < F.lit(after_day), F.lit(False))
     return trips.join(overtaken, "day").groupBy("day").agg(
         F.count(F.lit(1)).alias("trip_count"), F.count_if(late).alias("late_trips")
     )
@@ -222,11 +222,15 @@ def totals_by_delivery(trips: DataFrame, batch_col: str) -> DataFrame:
 
     Trips are first folded to one row per (batch, day); the running sums then run
     per day over at most one row per batch."""
-    per_batch = trips.groupBy(batch_col, "day").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("duration_sec").alias("_s")
+    return running_totals(
+        trips.groupBy(batch_col, "day").agg(F.count(F.lit(1)).alias("n"), F.sum("duration_sec").alias("s")), batch_col
     )
+
+
+def running_totals(parts: DataFrame, batch_col: str) -> DataFrame:
+    """:func:`totals_by_delivery` from ``<batch_col>, day, n, s``, the trips and their durations' sum per batch and day."""
     upto = Window.partitionBy("day").orderBy(batch_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    n = F.sum("_n").over(upto)
-    return per_batch.select(
-        batch_col, "day", n.cast("bigint").alias("trip_count"), (F.sum("_s").over(upto) / n).alias("avg_duration_sec")
+    n = F.sum("n").over(upto)
+    return parts.select(
+        batch_col, "day", n.cast("bigint").alias("trip_count"), (F.sum("s").over(upto) / n).alias("avg_duration_sec")
     )

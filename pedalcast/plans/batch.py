@@ -14,6 +14,7 @@ from pedalcast.operators import daily, messages, stations, trips
 from pedalcast.schema import INPUT_TOPIC
 from pedalcast.session import work_dir
 from pedalcast.sources import tables
+from pedalcast.sources.topics import write_topics
 
 PARSED = ("day", "duration_sec", "from_station", "to_station")
 
@@ -140,7 +141,7 @@ def topic_daily_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.encode_results(daily.daily_summary(valid_trips(spark, data_dir)))
 
 
-def stream_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of Topic1 trips in delivery order (append_ts, msg_id), with the
     trips that arrived after a trip of a later day; no trip is dropped."""
     msgs = tables.trip_messages(spark, data_dir).where(F.col("topic") == INPUT_TOPIC)
@@ -148,9 +149,9 @@ def stream_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.late_arrivals_by_day(trips.valid(classified))
 
 
-def stream_trip_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The updates of the streaming daily count and average when Topic1 is delivered
-    one UTC append date per micro-batch, in date order; every update is kept."""
+def trip_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a running daily count and average publish after each UTC date on which
+    Topic1 messages were appended; every update is kept."""
     msgs = tables.trip_messages(spark, data_dir).where(F.col("topic") == INPUT_TOPIC)
     classified = trips.classify_messages(
         msgs.select(utc_date("append_ts").alias("batch_date"), F.col("msg_value").alias("value")), "value"
@@ -158,15 +159,9 @@ def stream_trip_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.totals_by_delivery(trips.valid(classified), "batch_date")
 
 
-def write_result_folders(results: DataFrame, out_dir: str) -> None:
-    """Write ``topic, key, value`` messages as one folder per result topic,
-    replacing an earlier run's output."""
-    results.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("topic").parquet(out_dir)
-
-
 def trip_batch_daily_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four daily results over every Topic1 message, written as keyed JSON to
     one folder per result topic and read back."""
     out = work_dir(spark, "batch_daily_results")
-    write_result_folders(topic_daily_results(spark, data_dir), out)
+    write_topics(topic_daily_results(spark, data_dir), out)
     return spark.read.parquet(out).select("topic", "key", "value")

@@ -12,26 +12,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_topics(messages: DataFrame, path: str, kafka_servers: str | None = None) -> None:
+def write_topics(messages: DataFrame, path: str, kafka_servers: str | None = None, batch_id: int | None = None) -> None:
     """Publish ``topic, key, value`` (plus any extra columns, Parquet only) messages.
 
     With ``kafka_servers`` the rows go to Kafka with ``acks=all``; the Kafka
-    connector must be installed for that.  Otherwise they are written as Parquet
+    connector must be installed for that.  A broker can't replace what a broken-off
+    run has sent, so a stream's messages carry their ``batch_id`` as a header, by
+    which readers drop repeats.  Otherwise they are written as Parquet
     under ``path``, partitioned by topic, replacing what a previous run wrote.
     """
     if kafka_servers:
-        (
-            messages.select("topic", "key", "value")
-            .write.format("kafka")
-            .option("kafka.bootstrap.servers", kafka_servers)
-            .option("kafka.acks", "all")
-            .save()
-        )
+        for_broker(messages, batch_id).write.format("kafka").options(
+            **{"kafka.bootstrap.servers": kafka_servers, "kafka.acks": "all"}
+        ).save()
         return
     # Static: a topic without messages in this run keeps none of an earlier run's.
     messages.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("topic").parquet(path)
 
 
+def for_broker(messages: DataFrame, batch_id: int | None = None) -> DataFrame:
+    """``topic, key, value`` and the ``headers`` that tell which micro-batch a message is from."""
+    columns = messages.select("topic", "key", "value")
+    if batch_id is None:
+        return columns
+    number = F.struct(F.lit("batch_id").alias("key"), F.lit(str(batch_id)).cast("binary").alias("value"))
+    return columns.withColumn("headers", F.array(number))
+
+
 def read_topics(spark: SparkSession, path: str, topics: list[str] | None = None, schema: str | None = None) -> DataFrame:
     """Read a Parquet topic log back; ``topics`` prunes to those partitions.  A log that can be
     without any message needs its ``schema``."""

@@ -27,6 +27,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pedalcast.functions import utc_date
 from pedalcast.operators import daily, trips
 from pedalcast.schema import AVG_TOPIC, COUNT_TOPIC, TOP3_TOPIC, TOP_START_TOPIC
+from pedalcast.sources.topics import write_topics
+from pedalcast.streaming.deliveries import HandedOn
 
 # Columns of a topic log written by the ingest job or a publisher, and read as a stream.
 MESSAGE_SCHEMA = (
@@ -47,14 +49,19 @@ def read_message_stream(spark: SparkSession, topic_dir: str, max_files_per_trigg
 
 def valid_trip_stream(messages: DataFrame) -> DataFrame:
     """Decode and validate a message stream (stateless): ``day, duration_sec,
-    from_station, to_station, append_ts``."""
-    cols = ["value"] + (["append_ts"] if "append_ts" in messages.columns else [])
+    from_station, to_station``, and ``msg_id`` and ``append_ts`` where the stream has them."""
+    cols = ["value", *(c for c in ("msg_id", "append_ts") if c in messages.columns)]
     classified = trips.classify_messages(messages.select(*cols), "value")
     return trips.valid(classified).drop("value", "reason")
 
 
-def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+def _publish(updates: DataFrame, result: str, out_dir: str, batch_id: int, kafka_servers: str | None) -> None:
+    """Keep a micro-batch's updates under its id, and send them to the result's topic on a broker, if there is one."""
+    path = f"{out_dir}/{TOPIC_OF[result]}/batch_id={batch_id}"
+    updates.write.mode("overwrite").parquet(path)
+    if kafka_servers:
+        stored = updates.sparkSession.read.schema(updates.schema).parquet(path)
+        write_topics(stored.withColumn("topic", F.lit(TOPIC_OF[result])), path, kafka_servers, batch_id)
 
 
 def _append_date(valid: DataFrame) -> Column:
@@ -83,7 +90,7 @@ def _totals_messages(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
     return avg_msgs, count_msgs
 
 
-def _start_totals(valid: DataFrame, result: str, out_dir: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+def _start_totals(valid: DataFrame, result: str, out_dir: str, checkpoint: str, trigger: dict, kafka_servers: str | None) -> StreamingQuery:
     totals = valid.groupBy("day").agg(
         F.count(F.lit(1)).alias("trip_count"),
         F.sum("duration_sec").alias("duration_sum"),
@@ -93,7 +100,7 @@ def _start_totals(valid: DataFrame, result: str, out_dir: str, checkpoint: str,
     def publish(batch: DataFrame, batch_id: int) -> None:
         avg_msgs, count_msgs = _totals_messages(batch)
         msgs = avg_msgs if result == "avg" else count_msgs
-        _write(msgs, f"{out_dir}/{TOPIC_OF[result]}/batch_id={batch_id}")
+        _publish(msgs, result, out_dir, batch_id, kafka_servers)
 
     return (
         totals.writeStream.outputMode("update")
@@ -108,42 +115,42 @@ def _start_totals(valid: DataFrame, result: str, out_dir: str, checkpoint: str,
 class StationCounts:
     """A stored snapshot of visit counts, of which a micro-batch rewrites only the days it touched.
 
-    ``counts/batch_id=N`` holds all stations of the days that batch N touched, and
-    ``days/batch_id=N`` one row per day so far with the batch that holds its counts.  A
-    batch writes only its own folders, from its input and earlier ones, so a retried
-    batch leaves everything as it was.
+    Each day's counts lie in one of two slots, and ``days`` tells in which.  A batch writes the days
+    that it touched into their other slot, and ``days``, of which there are two as well, into the one
+    that the batch before it did not write.  So a retried batch starts from what it found the first
+    time, and the number of folders depends on the number of days, not of batches.
     """
 
+    COUNTS = "station STRING, n BIGINT, last_append_date DATE, day STRING, slot INT"
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
+        self.days = HandedOn(spark, f"{path}/days", "day STRING, slot INT")
 
-    def _read(self, batch_ids: list[int]) -> DataFrame:
-        return self.spark.read.parquet(*(f"{self.path}/counts/batch_id={i}" for i in batch_ids))
+    def _stored(self, days: DataFrame) -> DataFrame:
+        counts = self.spark.read.schema(self.COUNTS).parquet(f"{self.path}/counts")
+        return counts.join(days, ["day", "slot"], "left_semi").drop("slot")
 
     def update(self, updated: DataFrame, batch_id: int) -> DataFrame:
         """Take in ``day, station, n, last_append_date``; returns the counts of the days touched."""
+        before, touched = self.days.before(batch_id), updated.select("day").distinct()
         current = updated
-        touched = updated.select("day").distinct()
-        days = touched.withColumn("held_by", F.lit(batch_id).cast("bigint"))
-        if batch_id > 0:
-            before = self.spark.read.parquet(f"{self.path}/days/batch_id={batch_id - 1}")
-            held = before.join(touched, "day").collect()  # one small row per calendar day
-            days = days.unionByName(before.join(touched, "day", "left_anti"))
-            if held:
-                stored = self._read(sorted({r.held_by for r in held})).where(F.col("day").isin([r.day for r in held]))
-                # Counts only grow, so the greatest is the latest.
-                current = stored.unionByName(updated).groupBy("day", "station").agg(
-                    F.max("n").alias("n"), F.max("last_append_date").alias("last_append_date")
-                )
-        _write(current, f"{self.path}/counts/batch_id={batch_id}")
-        _write(days, f"{self.path}/days/batch_id={batch_id}")
-        return self._read([batch_id])
+        if batch_id:
+            held = before.join(touched, "day", "left_semi")
+            # Counts only grow, so the greatest is the latest.
+            current = self._stored(held).unionByName(updated.select("day", "station", "n", "last_append_date")).groupBy("day", "station").agg(
+                F.max("n").alias("n"), F.max("last_append_date").alias("last_append_date")
+            )
+        slots = touched.join(before, "day", "left").select("day", (1 - F.coalesce("slot", F.lit(1))).alias("slot"))
+        # A folder per day, each written by one task.
+        placed = current.join(slots, "day").select("station", "n", "last_append_date", "day", "slot").repartition("day")
+        placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "slot").parquet(f"{self.path}/counts")
+        self.days.after(before.join(touched, "day", "left_anti").unionByName(slots), batch_id)
+        return self._stored(slots)
 
     def current(self, batch_id: int) -> DataFrame:
-        """``day, station, n, last_append_date`` as they stood after a batch."""
-        days = self.spark.read.parquet(f"{self.path}/days/batch_id={batch_id}")
-        counts = self.spark.read.parquet(f"{self.path}/counts").withColumnRenamed("batch_id", "held_by")
-        return counts.join(days, ["day", "held_by"], "left_semi").drop("held_by")
+        """``day, station, n, last_append_date`` as they stand after the latest batch."""
+        return self._stored(self.days.before(batch_id + 1))
 
 
 def station_counts(spark: SparkSession, out_dir: str, checkpoint_dir: str, result: str = "top3") -> DataFrame:
@@ -152,7 +159,7 @@ def station_counts(spark: SparkSession, out_dir: str, checkpoint_dir: str, resul
     return StationCounts(spark, f"{checkpoint_dir}/{result}/snapshots").current(last)
 
 
-def _start_ranked(valid: DataFrame, result: str, out_dir: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+def _start_ranked(valid: DataFrame, result: str, out_dir: str, checkpoint: str, trigger: dict, kafka_servers: str | None) -> StreamingQuery:
     append_date = _append_date(valid).alias("append_date")
     if result == "top_start":
         named = trips.with_start_station(valid).select("day", F.col("from_station").alias("station"), append_date)
@@ -188,7 +195,7 @@ def _start_ranked(valid: DataFrame, result: str, out_dir: str, checkpoint: str,
                 "day",
                 "top_stations",
             )
-        _write(msgs, f"{out_dir}/{TOPIC_OF[result]}/batch_id={batch_id}")
+        _publish(msgs, result, out_dir, batch_id, kafka_servers)
         batch.unpersist()
 
     return (
@@ -207,9 +214,13 @@ def start_daily_results(
     checkpoint_dir: str,
     results=RESULTS,
     trigger: dict | None = None,
+    kafka_servers: str | None = None,
 ) -> list[StreamingQuery]:
     """Start one streaming query per result over a message stream.
 
+    Every update is stored under ``out_dir``, and with ``kafka_servers`` also sent to its result topic
+    there, with its batch id as a header: a retried micro-batch sends its updates again.
+
     ``checkpoint_dir/<result>`` holds each query's offsets and state; reuse it to
     resume.  ``trigger`` defaults to ``availableNow`` (process what has arrived,
     then stop); pass e.g. ``{"processingTime": "30 seconds"}`` to run continuously.
@@ -220,9 +231,9 @@ def start_daily_results(
     for result in results:
         checkpoint = f"{checkpoint_dir}/{result}"
         if result in ("avg", "count"):
-            queries.append(_start_totals(valid, result, out_dir, checkpoint, trigger))
+            queries.append(_start_totals(valid, result, out_dir, checkpoint, trigger, kafka_servers))
         else:
-            queries.append(_start_ranked(valid, result, out_dir, checkpoint, trigger))
+            queries.append(_start_ranked(valid, result, out_dir, checkpoint, trigger, kafka_servers))
     return queries
 
 

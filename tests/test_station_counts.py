@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import os
+
 from pedalcast.operators import stations
 from pedalcast.streaming.daily import StationCounts
 
@@ -20,7 +22,13 @@ def test_batch_rewrites_only_its_days_and_can_be_retried(spark, scratch_dir):
         assert _rows(counts.update(second, 1)) == [("d1", "A", 3), ("d1", "B", 2), ("d3", "C", 1)]
         assert _rows(counts.current(1)) == [("d1", "A", 3), ("d1", "B", 2), ("d2", "A", 5), ("d3", "C", 1)]
     counts.update(spark.createDataFrame([], SCHEMA), 2)
-    assert _rows(counts.current(2)) == _rows(counts.current(1))
+    everything = [("d1", "A", 3), ("d1", "B", 2), ("d2", "A", 5), ("d3", "C", 1)]
+    assert _rows(counts.current(2)) == everything
+    for batch_id in range(3, 12):
+        counts.update(spark.createDataFrame([("d3", "C", batch_id, None)], SCHEMA), batch_id)
+    assert _rows(counts.current(11)) == [*everything[:3], ("d3", "C", 11)]
+    folders = [d for d, _, files in os.walk(scratch_dir) if any(f.endswith(".parquet") for f in files)]
+    assert len(folders) <= 2 * 3 + 2
 
 
 def test_summaries_keep_their_error_with_more_stations_than_they_track(spark):
