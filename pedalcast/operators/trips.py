@@ -30,10 +30,7 @@ INVALID_REASONS = ("blank_day", "negative_duration")
 UNDECODABLE_REASONS = ("empty", "malformed", "bad_start_time", "bad_duration")
 
 _CORRUPT = "_corrupt_record"
-MESSAGE_JSON_SCHEMA = (
-    "start_time STRING, tripduration STRING, from_station_name STRING, "
-    f"to_station_name STRING, {_CORRUPT} STRING"
-)
+MESSAGE_FIELDS = ("start_time", "tripduration", "from_station_name", "to_station_name", _CORRUPT)
 # Strict JSON: no single quotes, no bare NaN/Infinity; a malformed value keeps its
 # text in the corrupt-record field.  Names match case-sensitively, the last of a
 # repeated name wins, text after the first complete object is ignored, and a
@@ -94,13 +91,15 @@ def _classify(df: DataFrame, start: Column, tripduration: Column, from_name: Col
     )
 
 
-def classify_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``day, duration_sec, from_station, to_station, reason`` to each message.
+def classify_messages(messages: DataFrame, value_col: str = "value", more: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``day, duration_sec, from_station, to_station, reason`` to each message, and the text of ``more`` fields.
 
     The input's other columns are kept; the message key is not used.
     """
-    parsed = _pin(messages, F.from_json(F.col(value_col), MESSAGE_JSON_SCHEMA, JSON_OPTIONS).alias("_trip"))
+    schema = ", ".join(f"{name} STRING" for name in (*MESSAGE_FIELDS, *more))
+    parsed = _pin(messages, F.from_json(F.col(value_col), schema, JSON_OPTIONS).alias("_trip"))
     trip = F.col("_trip")
+    parsed = parsed.select("*", *(trip[name].alias(name) for name in more))
     pre = F.when(is_blank(value_col), F.lit("empty")).when(
         trip.isNull() | trip[_CORRUPT].isNotNull(), F.lit("malformed")
     )

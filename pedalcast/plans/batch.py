@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.functions import utc_date
-from pedalcast.operators import daily, messages, stations, trips
+from pedalcast.operators import daily, fleet, messages, stations, trips
 from pedalcast.schema import INPUT_TOPIC
 from pedalcast.session import work_dir
 from pedalcast.sources import tables
@@ -91,6 +91,21 @@ def station_bike_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.bike_balance(tables.trip_rows(spark, data_dir))
 
 
+def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each time a bike was moved without a trip, with where and when it was left and found."""
+    return fleet.relocations(tables.trip_rows(spark, data_dir))
+
+
+def station_fleet_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures and arrivals of each station, and its share of the fleet in the long run."""
+    return fleet.fleet_drift(trips.with_both_stations(valid_trip_rows(spark, data_dir)))
+
+
+def station_demand_forecast(spark: SparkSession, data_dir: str, first_day: str = "2023-12-25", past_from: str = "2023-10-01") -> DataFrame:
+    """Departures per station and day of a week, forecast from the days before it, beside what happened."""
+    return fleet.demand_forecast(start_station_counts(spark, data_dir), first_day, past_from)
+
+
 def trip_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = tables.trip_rows(spark, data_dir).select("row_no", "line_no", "trip_id")
     return rows.select("row_no", messages.trip_key("trip_id", "line_no").alias("key"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pedalcast.schema import INPUT_TOPIC
 from pedalcast.session import work_dir
 from pedalcast.sources.tables import table_path
-from pedalcast.streaming import daily, deliveries
+from pedalcast.streaming import daily, deliveries, fleet
 
 LOG_SCHEMA = "msg_id BIGINT, topic STRING, msg_value STRING, append_ts TIMESTAMP"
 
@@ -63,3 +63,11 @@ def stream_trip_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = daily.valid_trip_stream(topic_stream(spark, data_dir))
     daily.finish([deliveries.start_changelog(valid, f"{base}/out", f"{base}/checkpoint")])
     return deliveries.changelog(spark, f"{base}/out")
+
+
+def stream_bikes_at_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bikes stand at each station after the last message, and the latest return among them."""
+    base = work_dir(spark, "bikes_at_stations")
+    returned = fleet.returns(topic_stream(spark, data_dir))
+    daily.finish([fleet.start_bikes_at_stations(returned, f"{base}/out", f"{base}/checkpoint")])
+    return fleet.bikes_at_stations(spark, f"{base}/out")

@@ -35,8 +35,9 @@ class HandedOn:
         state.write.mode("overwrite").parquet(f"{self.path}/{batch_id % 2}")
 
 
-def _start(valid: DataFrame, publish, name: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    writer = valid.writeStream.outputMode("append").option("checkpointLocation", checkpoint).queryName(name)
+def start_batches(rows: DataFrame, publish, name: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Hand each micro-batch of ``rows`` to ``publish``; by default until all that has arrived is processed."""
+    writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).queryName(name)
     return writer.foreachBatch(publish).trigger(**(trigger or {"availableNow": True})).start()
 
 
@@ -55,7 +56,7 @@ def start_late_trips(valid: DataFrame, out_dir: str, checkpoint: str, trigger: d
         greatest.after(before.union(batch.select("day")).agg(F.max("day").alias("day")), batch_id)
         batch.unpersist()
 
-    return _start(valid, publish, "late_trips", checkpoint, trigger)
+    return start_batches(valid, publish, "late_trips", checkpoint, trigger)
 
 
 def late_trips(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def start_changelog(valid: DataFrame, out_dir: str, checkpoint: str, trigger: di
         totals.after(parts.groupBy("day").agg(F.sum("n").alias("n"), F.sum("s").alias("s")), batch_id)
         arrived.unpersist()
 
-    return _start(valid, publish, "trip_count_updates", checkpoint, trigger)
+    return start_batches(valid, publish, "trip_count_updates", checkpoint, trigger)
 
 
 def changelog(spark: SparkSession, out_dir: str) -> DataFrame:
