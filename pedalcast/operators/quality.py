@@ -2,7 +2,8 @@
 
 All are aggregations with map-side partial steps: a message or change that is
 repeated many times folds into one row per partition before the shuffle.  Messages
-are compared by a digest, and only those that are reported bring their texts.
+are compared by a digest.  The hits are written before their texts are looked up, so
+Spark knows how few they are and doesn't shuffle the texts of the whole log for them.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pedalcast.functions import not_blank
 from pedalcast.schema import INGEST_TOPICS
+from pedalcast.session import staged
 
 
 def _digest(*columns: str) -> Column:
@@ -34,7 +36,7 @@ def topic_copy_mismatch(messages: DataFrame, topics=INGEST_TOPICS) -> DataFrame:
         .where(F.col("topic1_copies") != F.col("topic2_copies"))
     )
     texts = messages.select("msg_id", "msg_key", "msg_value")
-    return counts.join(texts, "msg_id").select("msg_key", "msg_value", "topic1_copies", "topic2_copies")
+    return staged(counts, "copy_mismatch").join(texts, "msg_id").select("msg_key", "msg_value", "topic1_copies", "topic2_copies")
 
 
 def replayed_messages(messages: DataFrame) -> DataFrame:
@@ -52,7 +54,7 @@ def replayed_messages(messages: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     texts = messages.select("msg_id", "topic", "msg_key", "msg_value")
-    return counts.join(texts, "msg_id").select(
+    return staged(counts, "replayed").join(texts, "msg_id").select(
         "topic", "msg_key", "msg_value", "copies", "first_append_ts", "last_append_ts"
     )
 
