@@ -113,7 +113,7 @@ def fit(
     prior = judged.agg(F.avg(F.col(label).cast("double"))).first()[0]
     order = F.xxhash64(key), F.col(key)
     good = judged.where(F.col(label) == 1).select(key).distinct().orderBy(*order).limit(max_positive)
-    free = docs.select(key).join(judged.select(key), key, "left_anti").orderBy(*order).limit(max_unlabelled)
+    free = docs.select(key).distinct().join(judged.select(key), key, "left_anti").orderBy(*order).limit(max_unlabelled)
     if free.isEmpty():
         free = docs.select(key).distinct().orderBy(*order).limit(max_unlabelled)
     chosen = good.withColumn("_good", F.lit(True)).union(free.withColumn("_good", F.lit(False)))
