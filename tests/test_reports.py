@@ -52,7 +52,7 @@ def test_station_name_variants(spark, data_root):
 
 def test_late_arrivals_match_delivery_scan(spark, data_root):
     d = f"{data_root}/odd"
-    got = {r.day: (r.trip_count, r.late_trips) for r in batch.stream_late_trips(spark, d).collect()}
+    got = {r.day: (r.trip_count, r.late_trips) for r in batch.late_trips(spark, d).collect()}
     from pedalcast.operators import trips
 
     msgs = tables.trip_messages(spark, d).where("topic = 'Topic1'")
@@ -68,7 +68,7 @@ def test_late_arrivals_match_delivery_scan(spark, data_root):
 
 def test_update_changelog_ends_at_batch_counts(spark, data_root):
     d = f"{data_root}/sf0.001"
-    updates = batch.stream_trip_count_updates(spark, d)
+    updates = batch.trip_count_updates(spark, d)
     last = {}
     for r in updates.orderBy("batch_date").collect():
         last[r.day] = r.trip_count
