@@ -1,8 +1,13 @@
-"""Finds benchmark passages in a corpus by comparing item-sized windows.
+"""Finds benchmark passages in a corpus by SimHash fingerprints of item-sized windows.
 
-Wherever a document shares five words in a row with a benchmark item, the window of the item's
-length that lines both up is compared with it. The similarity of their bags of five-word shingles
-decides. A window without such a stretch has similarity zero, so none that is alike is missed.
+A window as long as an item is tried wherever a document shares five words in a row with an item
+of that length. The most alike window is among them: moving a window on to the next shared run
+drops nothing that it shares. Each window's fingerprint is looked up among those of the items,
+and the similarity of their bags of five-word shingles decides.
+
+Fingerprints have 120 bits in 16 blocks. If two differ in at most 47 bits, some block differs in at
+most two, so items are listed under all such values of their blocks and an equality join finds
+every item within that radius. At a similarity of 0.8 about 25 bits differ.
 
 Everything is built from Spark expressions. Words are runs of letters and digits in any case.
 Null texts have no words; items of fewer than five words are too short to tell and match nothing.
@@ -12,13 +17,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE = 5
-#: Benchmark shingles that are broadcast at a time; a larger benchmark takes more rounds.
-BROADCAST_SHINGLES = 50_000
+#: Benchmark words and items that are broadcast at a time; a larger benchmark takes more rounds.
+BROADCAST_WORDS, BROADCAST_ITEMS = 50_000, 2_000
+
+#: Bits in each half of a fingerprint, and the first bits of its blocks.
+HALF_BITS = 60
+BLOCK_EDGES = [HALF_BITS * i // 8 for i in range(9)]
+NEAR_BITS = 2
+RADIUS = 2 * 8 * (NEAR_BITS + 1) - 1
+#: Counts of three bits are kept in one long, 20 bits apart.
+COUNTERS = 1 | 1 << 20 | 1 << 40
 
 
 def let(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -36,13 +50,54 @@ def shingles_of(words: Column) -> Column:
     return F.transform(starts, lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(SHINGLE))))
 
 
+def bag_of(words: Column) -> Column:
+    """The five-word runs as hashes that all differ: a repeated run is hashed with its number."""
+
+    def number(runs: Column) -> Column:
+        def one(run: Column, i: Column) -> Column:
+            return let(F.size(F.filter(F.slice(runs, 1, i), lambda x: x == run)), lambda n: F.when(n == 0, run).otherwise(F.xxhash64(run, n)))
+
+        return F.when(F.size(F.array_distinct(runs)) == F.size(runs), runs).otherwise(F.transform(runs, one))
+
+    return let(shingles_of(words), number)
+
+
 def similarity(a: Column, b: Column) -> Column:
     """Shared weight of two bags of shingles over the weight of the heavier; a shingle weighs its count."""
-    def count(bag: Column, shingle: Column) -> Column:
-        return F.size(F.filter(bag, lambda x: x == shingle))
+    return F.size(F.array_intersect(a, b)) / F.greatest(F.size(a), F.size(b))
+
+
+def simhash(bag: Column) -> Column:
+    """Two longs of HALF_BITS bits; a bit is 1 if over half of the hashes have it."""
 
-    shared = F.transform(F.array_intersect(a, b), lambda s: F.least(count(a, s), count(b, s)))
-    return F.aggregate(shared, F.lit(0), lambda total, x: total + x) / F.greatest(F.size(a), F.size(b))
+    def half(hashes: Column) -> Column:
+        # Lifts a count's 20th bit exactly if it is over half.
+        lift = (F.lit((1 << 19) - 1) - F.floor(F.size(hashes) / 2)) * F.lit(COUNTERS)
+
+        def bits(shift: Column) -> Column:
+            counts = F.aggregate(
+                hashes, F.lit(0).cast("long"),
+                lambda total, h: total + F.call_function("shiftrightunsigned", h, shift).bitwiseAND(F.lit(COUNTERS)),
+            )
+            return F.call_function("shiftrightunsigned", (counts + lift).bitwiseAND(F.lit(COUNTERS << 19)), 19 - shift)
+
+        return F.aggregate(F.transform(F.sequence(F.lit(0), F.lit(19)), bits), F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
+
+    return F.array(half(bag), let(F.transform(bag, lambda h: F.xxhash64(h)), half))
+
+
+def _blocks(print_: Column) -> list[tuple[Column, int]]:
+    """The values of a fingerprint's blocks, and how many bits each has."""
+    return [
+        (F.shiftrightunsigned(F.get(print_, F.lit(half)), start).bitwiseAND(F.lit((1 << (end - start)) - 1)).cast("int"), end - start)
+        for half in (0, 1) for start, end in zip(BLOCK_EDGES, BLOCK_EDGES[1:])
+    ]
+
+
+def _near(value: Column, bits: int) -> Column:
+    """All values that differ from ``value`` in at most NEAR_BITS bits."""
+    changes = [sum(1 << b for b in some) for n in range(NEAR_BITS + 1) for some in combinations(range(bits), n)]
+    return F.transform(F.array(*map(F.lit, changes)), lambda change: value.bitwiseXOR(change))
 
 
 def find_leaks(
@@ -54,8 +109,8 @@ def find_leaks(
     ``first_word`` counts the document's words from 0. Rows that repeat a key count as one document.
     """
     items = benchmark.select(F.col(item).alias("item"), words_of(F.col(item_text)).alias("item_words")).where(F.size("item_words") >= SHINGLE)
-    total = items.agg(F.sum(F.size("item_words"))).first()[0] or 0
-    rounds = total // BROADCAST_SHINGLES + 1
+    total, count = items.agg(F.sum(F.size("item_words")), F.count("*")).first()
+    rounds = max((total or 0) // BROADCAST_WORDS, count // BROADCAST_ITEMS) + 1
     parts = [items.where(F.pmod(F.xxhash64("item"), F.lit(rounds)) == i) for i in range(rounds)]
     found = reduce(DataFrame.union, (_search(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), part, threshold) for part in parts))
     return found.select(F.col("key").alias(key), F.col("item").alias(item), "similarity", "first_word", "n_words")
@@ -80,26 +135,32 @@ def _membership(shingles: DataFrame) -> Callable[[Column], Column]:
 
 
 def _search(docs: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
-    items = items.withColumns({"number": F.xxhash64("item", "item_words"), "n": F.size("item_words")})
-    shingles = items.select("number", "n", "item_words", F.posexplode(shingles_of(F.col("item_words"))).alias("at", "shingle")).groupBy(
-        "shingle", "at", "n", F.get("item_words", F.col("at") - 1).alias("previous")
-    ).agg(F.collect_set("number").alias("numbers"))
+    items = items.select(F.xxhash64("item", "item_words").alias("number"), "item", F.size("item_words").alias("n"), bag_of(F.col("item_words")).alias("item_bag"), "item_words")
+    shingles = items.select("n", F.explode(shingles_of(F.col("item_words"))).alias("shingle")).groupBy("shingle").agg(F.collect_set("n").alias("lengths"))
     words = docs.select("key", words_of(F.col("text")).alias("words")).where(F.size("words") >= SHINGLE)
     maybe = _membership(shingles)
-    known = F.transform(shingles_of(F.col("words")), lambda h, i: F.when(maybe(h), F.struct(i.alias("place"), h.alias("shingle"))))
-    hashed = words.select("key", "words", F.inline(F.array_compact(known)))
-    # Only where a shared stretch begins: the shingles after it line up the same window.
-    begins = ~F.coalesce(F.get("words", F.col("place") - 1) == F.col("previous"), F.lit(False))
-    start = F.greatest(F.col("place") - F.col("at"), F.lit(0))
-    windows = (
-        hashed.join(F.broadcast(shingles), "shingle").where(begins)
-        .select("key", start.alias("first_word"), F.slice("words", start + 1, F.col("n")).alias("window"), F.explode("numbers").alias("number"))
-        .distinct()
+    known = F.transform(shingles_of(F.col("words")), lambda h, i: F.when(maybe(h), F.struct(i.alias("first_word"), h.alias("shingle"))))
+    shared = words.select("key", "words", F.inline(F.array_compact(known))).join(F.broadcast(shingles), "shingle")
+    windows = shared.select("key", "words", "first_word", F.explode("lengths").alias("n")).select(
+        "key", "first_word", "n", let(F.slice("words", F.col("first_word") + 1, F.col("n")), bag_of).alias("bag")
+    )
+
+    def listed(print_: Column) -> Column:
+        return F.array(*(F.struct(F.lit(i).alias("block"), value.alias("value"), print_.alias("print")) for i, (value, _) in enumerate(_blocks(print_))))
+
+    prints = items.select("number", "n", simhash(F.col("item_bag")).alias("item_print"))
+    index = prints.select("*", F.posexplode(F.array(*(_near(value, bits) for value, bits in _blocks(F.col("item_print"))))).alias("block", "values"))
+    index = index.select("number", "n", "item_print", "block", F.explode("values").alias("value"))
+    differ = F.array(*(F.get("print", F.lit(i)).bitwiseXOR(F.get("item_print", F.lit(i))) for i in (0, 1)))
+    distance = sum(F.bit_count(F.get(differ, F.lit(i))) for i in (0, 1))
+    # A pair that several blocks find counts at the first of them.
+    first = F.array_min(F.array(*(F.when(F.bit_count(value) <= NEAR_BITS, F.lit(i)) for i, (value, _) in enumerate(_blocks(differ)))))
+    found = (
+        windows.select("*", F.inline(let(simhash(F.col("bag")), listed)))
+        .join(F.broadcast(index), ["n", "block", "value"]).where((distance <= RADIUS) & (F.col("block") == first))
     )
-    bags = items.select("number", "item", shingles_of(F.col("item_words")).alias("bag"))
-    scored = windows.join(F.broadcast(bags), "number").select(
-        "key", "item", "first_word", F.size("window").alias("n_words"),
-        let(shingles_of(F.col("window")), lambda bag: similarity(bag, F.col("bag"))).alias("similarity"),
+    scored = found.join(F.broadcast(items.select("number", "item", "item_bag")), "number").select(
+        "key", "item", "first_word", (F.size("bag") + SHINGLE - 1).alias("n_words"), similarity(F.col("bag"), F.col("item_bag")).alias("similarity")
     ).where(F.col("similarity") >= threshold)
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("before"), "n_words"))
     return scored.groupBy("key", "item").agg(best.alias("best")).select(

@@ -1,6 +1,7 @@
 """Duplicate search and sharding against brute force over small made-up texts."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -83,6 +84,36 @@ def test_finds_every_item_whose_end_was_rewritten(spark, rows):
     assert {(r.doc_id, r.first_word, round(r.similarity, 3)) for r in found} == {(i, 10, 0.806) for i in range(300)}
 
 
+def test_finds_all_items_that_a_search_of_all_windows_finds(spark, rows):
+    def bag(some):
+        return Counter(zip(*(some[i:] for i in range(5))))
+
+    pick = random.Random(40)
+    items = [words(41 + i, n) for i, n in enumerate((12, 30, 60, 60))] + [["again"] * 9 + words(50, 20)]
+    texts = []
+    for item in items:
+        half, n = len(item) // 2, len(item)
+        texts += [item[half:] + item[:half], words(51, 30) + item[half:] + item[:half] + words(52, 30), item[n // 10 :], item[: -n // 10]]
+        for _ in range(40):
+            edited = list(item)
+            for _ in range(pick.randint(1, 2)):
+                edited[pick.randrange(n)] = "changed"
+            texts.append(words(pick.randrange(1000), pick.randrange(9)) + edited + ["again"] * pick.randrange(9))
+    expected = {}
+    for i, text in enumerate(texts):
+        for j, item in enumerate(items):
+            own = bag(item)
+            windows = [bag(text[s : s + len(item)]) for s in range(len(text) - 4)]
+            best = max((own & w).total() / max(own.total(), w.total()) for w in windows)
+            if best >= 0.8:
+                expected[i, j] = round(best, 6)
+    benchmark = spark.createDataFrame([(j, " ".join(item)) for j, item in enumerate(items)], "item_id int, text string")
+    found = decontamination.find_leaks(rows([" ".join(text) for text in texts]), benchmark).collect()
+    assert {(r.doc_id, r.item_id): round(r.similarity, 6) for r in found} == expected
+    # Both orders of the halves of a 60-word item count as the item.
+    assert (2 * 44, 2) in expected and (2 * 44 + 1, 2) in expected
+
+
 def test_fingerprints_follow_shared_text(rows, texts):
     half = " ".join(words(1, 200)[:100] + words(11, 100))
     prints = rows([*texts, half]).select("doc_id", syncmers.anchors(F.col("text")).alias("p"))
