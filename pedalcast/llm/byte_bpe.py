@@ -135,8 +135,8 @@ def _encoder(content: bytes) -> PrefixEncoder:
 class _Chunks(dict):
     """Ids of stretches of whole pieces, as little-endian unsigned 32-bit integers, worked out when first met."""
 
-    def __init__(self, encoder: PrefixEncoder, pattern: str):
-        self.encoder, self.split = encoder, regex.compile(pattern).findall
+    def __init__(self, encoder: PrefixEncoder, pattern: str, most: int = CACHED_CHUNKS):
+        self.encoder, self.split, self.most = encoder, regex.compile(pattern).findall, most
 
     def __missing__(self, chunk: str) -> bytes:
         pieces = self.split(chunk)
@@ -148,7 +148,7 @@ class _Chunks(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        if len(self) > CACHED_CHUNKS:
+        if len(self) > self.most:
             self.clear()
         if _SPACES.search(text):
             # Runs of white space depend on what follows them: split by the pattern itself.
@@ -162,18 +162,19 @@ def _decode(token: dict[int, bytes], ids: bytes | None) -> bytes:
     return b"".join(map(token.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
 
 
-def encoder(rank_file: bytes, pattern: str, decode: bool = False) -> Callable[[str | Column], Column]:
+def encoder(rank_file: bytes, pattern: str, decode: bool = False, cached_chunks: int = CACHED_CHUNKS) -> Callable[[str | Column], Column]:
     """A column function from texts to a struct with their ``ids``, little-endian unsigned 32-bit integers.
 
     ``rank_file`` is the content of the vocabulary file and ``pattern`` the regular expression
     whose matches are encoded separately. It must let a space open the piece that follows it.
-    With ``decode`` the struct also has ``decoded``, the bytes that the ids stand for.
+    With ``decode`` the struct also has ``decoded``, the bytes that the ids stand for. A task
+    remembers the ids of about ``cached_chunks`` words; fewer take less memory and more time.
     """
 
     @F.pandas_udf("ids binary, decoded binary" if decode else "ids binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         tool = _encoder(rank_file)
-        chunks = _Chunks(tool, pattern)
+        chunks = _Chunks(tool, pattern, cached_chunks)
         for texts in batches:
             for start in range(0, len(texts), 1000):
                 found = pd.DataFrame({"ids": [chunks.encode(text) if text else b"" for text in texts.iloc[start : start + 1000]]})
