@@ -19,6 +19,8 @@ from pedalcast.session import work_dir
 from pedalcast.sources.tables import table_path
 
 MIN_QUALITY = 0.3
+#: Words whose ids a task remembers: workers still hold memory of the stages before.
+CACHED_CHUNKS = 100_000
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,7 +53,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode the texts, and decode them again to show that nothing was lost (``exact``)."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    both = byte_bpe.encoder(ranks, SPLIT_PATTERN, decode=True)("text")
+    both = byte_bpe.encoder(ranks, SPLIT_PATTERN, decode=True, cached_chunks=CACHED_CHUNKS)("text")
     decoded = docs.select("doc_id", "lang", "source", "text", both.alias("both")).select("*", "both.*")
     exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.select("doc_id", "lang", "source", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids", exact.alias("exact"))
