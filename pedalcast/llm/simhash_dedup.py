@@ -70,7 +70,8 @@ def links(distinct: DataFrame, radius: int) -> DataFrame:
     index = distinct.select("fingerprint", F.inline(variants))
     a, b = index.withColumnRenamed("fingerprint", "a"), index.withColumnRenamed("fingerprint", "b")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= radius
-    return a.join(b, ["variant", "rest"]).where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
+    # Spark takes the index for as small as the fingerprints it is made from, and would broadcast it.
+    return a.join(b.hint("merge"), ["variant", "rest"]).where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
 
 
 def near_duplicates(

@@ -66,6 +66,13 @@ def test_links_find_all_pairs_within_the_radius(spark):
     assert {tuple(row) for row in found} == expected
 
 
+def test_search_for_links_broadcasts_no_index(spark):
+    # A small set of fingerprints: Spark would broadcast their index, which is 64 times as large.
+    found = simhash_dedup.links(spark.range(500).select(F.xxhash64("id").alias("fingerprint")).distinct(), 3)
+    found.collect()
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_finds_whole_and_edited_benchmark_items(spark, rows):
     item, other = words(7, 40), words(8, 30)
     edited = item[:20] + ["changed"] + item[21:]
