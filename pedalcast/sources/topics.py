@@ -8,10 +8,29 @@ previous output instead of appending to it; a failed write fails the job.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Topic files that a task holds open at once; with more topics Spark sorts the rest by topic.
+OPEN_FILES = 8
+
+
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let tasks write to several folders at once, without sorting (and spilling) all rows by folder first."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write_topics(messages: DataFrame, path: str, kafka_servers: str | None = None, batch_id: int | None = None) -> None:
     """Publish ``topic, key, value`` (plus any extra columns, Parquet only) messages.
 
@@ -27,7 +46,9 @@ def write_topics(messages: DataFrame, path: str, kafka_servers: str | None = Non
         ).save()
         return
     # Static: a topic without messages in this run keeps none of an earlier run's.
-    messages.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("topic").parquet(path)
+    writer = messages.write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", "zstd")
+    with _unsorted_writes(messages.sparkSession):
+        writer.partitionBy("topic").parquet(path)
 
 
 def for_broker(messages: DataFrame, batch_id: int | None = None) -> DataFrame:

@@ -1,13 +1,18 @@
 """CSV splitting, header checks, conforming by name, limits and file reading."""
 
+import glob
+
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fixtures import GOLDEN_CSV, HEADER
 from pedalcast.functions import split_csv_line
-from pedalcast.operators import csv
+from pedalcast.operators import csv, messages
 from pedalcast.plans import ingest
 from pedalcast.schema import RAW_FIELDS
+from pedalcast.sources import topics
 from pedalcast.sources.csv_files import read_csv_lines
 
 
@@ -76,6 +81,23 @@ def test_ingest_writes_both_topics(spark, scratch_dir):
     assert counts == {"Topic1": 12, "Topic2": 12}
 
 
+def test_topic_log_is_written_small_and_unsorted(spark, scratch_dir, monkeypatch):
+    setting, during = "spark.sql.maxConcurrentOutputFileWriters", []
+    parquet = DataFrameWriter.parquet
+
+    def write(self, *args, **kwargs):
+        during.append(int(spark.conf.get(setting)))
+        return parquet(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    sent = messages.fan_out(spark.range(100).selectExpr("id AS row_no", "'k' AS key", "repeat('v', 50) AS value"))
+    topics.write_topics(sent, scratch_dir)
+    assert during[0] >= 2 and spark.conf.get(setting) == "0"
+    files = glob.glob(f"{scratch_dir}/topic=*/*.parquet")
+    assert {pq.ParquetFile(x).metadata.row_group(0).column(0).compression for x in files} == {"ZSTD"}
+    assert sorted(topics.read_topics(spark, scratch_dir).select(*sent.columns).collect()) == sorted(sent.collect())
+
+
 def test_read_csv_files_numbers_lines_across_splits(spark, scratch_dir):
     path = f"{scratch_dir}/trips.csv"
     body = [HEADER] + [f"{i},2019-10-01 08:00:00,,,{i}.0,1,A,2,B,,," for i in range(1, 3001)]
