@@ -9,9 +9,10 @@ restart resumes from its committed input positions and state:
 ``top_start`` / ``top3``
     Running counts per (day, station) kept in Spark's state store and emitted in
     update mode as absolute counts.  Spark cannot aggregate an aggregation in a
-    stream, so the second level runs in ``foreachBatch``: a snapshot of all current
-    counts lies under the query's checkpoint, and each batch reads, rewrites and
-    ranks only the days that it touched (see :class:`StationCounts`).
+    stream, so the second level runs in ``foreachBatch``: each batch ranks its updated
+    counts together with the leading stations that the batch before it left under
+    the query's checkpoint (see :func:`leading_stations`).  On request a snapshot of
+    all current counts is kept there as well (see :class:`StationCounts`).
 
 Every micro-batch writes its updates under ``<out>/<topic>/batch_id=<N>``,
 replacing that folder, so a retried batch leaves the same output.  The answer
@@ -112,6 +113,19 @@ def _start_totals(valid: DataFrame, result: str, out_dir: str, checkpoint: str,
     )
 
 
+def leading_stations(updated: DataFrame, path: str, batch_id: int, k: int) -> DataFrame:
+    """Take in ``day, station, n``, all counts so far of the stations visited in this micro-batch;
+    returns the ``k`` first stations of each day touched.
+
+    Only each day's first ``k`` are handed on.  Counts never fall, so a station without new visits
+    can't pass one that was ahead of it."""
+    held = HandedOn(updated.sparkSession, path, "day STRING, station STRING, n BIGINT")
+    counts = held.before(batch_id).unionByName(updated.select("day", "station", "n")).groupBy("day", "station")
+    leading = daily.rank_within_day(counts.agg(F.max("n").alias("n")), "n", k).select("day", "station", "n")
+    held.after(leading, batch_id)
+    return held.before(batch_id + 1).join(updated.select("day").distinct(), "day", "left_semi")
+
+
 class StationCounts:
     """A stored snapshot of visit counts, of which a micro-batch rewrites only the days it touched.
 
@@ -154,12 +168,14 @@ class StationCounts:
 
 
 def station_counts(spark: SparkSession, out_dir: str, checkpoint_dir: str, result: str = "top3") -> DataFrame:
-    """The current snapshot behind a station ranking: ``day, station, n, last_append_date``."""
+    """The current snapshot of a ranking that keeps one: ``day, station, n, last_append_date``."""
     last = read_updates(spark, out_dir, result).agg(F.max("batch_id")).first()[0]
     return StationCounts(spark, f"{checkpoint_dir}/{result}/snapshots").current(last)
 
 
-def _start_ranked(valid: DataFrame, result: str, out_dir: str, checkpoint: str, trigger: dict, kafka_servers: str | None) -> StreamingQuery:
+def _start_ranked(
+    valid: DataFrame, result: str, out_dir: str, checkpoint: str, trigger: dict, kafka_servers: str | None, keep_counts: bool
+) -> StreamingQuery:
     append_date = _append_date(valid).alias("append_date")
     if result == "top_start":
         named = trips.with_start_station(valid).select("day", F.col("from_station").alias("station"), append_date)
@@ -168,11 +184,12 @@ def _start_ranked(valid: DataFrame, result: str, out_dir: str, checkpoint: str,
     counts = named.groupBy("day", "station").agg(
         F.count(F.lit(1)).alias("n"), F.max("append_date").alias("last_append_date")
     )
-    snapshots = f"{checkpoint}/snapshots"
-
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        of_touched = StationCounts(batch.sparkSession, snapshots).update(batch, batch_id)
+        if keep_counts:
+            of_touched = StationCounts(batch.sparkSession, f"{checkpoint}/snapshots").update(batch, batch_id)
+        else:
+            of_touched = leading_stations(batch, f"{checkpoint}/leading", batch_id, 1 if result == "top_start" else 3)
         if result == "top_start":
             ranked = daily.top_start_station_by_day(of_touched.withColumnRenamed("n", "trip_count"))
             msgs = ranked.select(
@@ -215,6 +232,7 @@ def start_daily_results(
     results=RESULTS,
     trigger: dict | None = None,
     kafka_servers: str | None = None,
+    keep_counts: bool = False,
 ) -> list[StreamingQuery]:
     """Start one streaming query per result over a message stream.
 
@@ -222,7 +240,8 @@ def start_daily_results(
     there, with its batch id as a header: a retried micro-batch sends its updates again.
 
     ``checkpoint_dir/<result>`` holds each query's offsets and state; reuse it to
-    resume.  ``trigger`` defaults to ``availableNow`` (process what has arrived,
+    resume.  With ``keep_counts`` the station rankings also keep a snapshot of all
+    counts there, for :func:`station_counts`.  ``trigger`` defaults to ``availableNow`` (process what has arrived,
     then stop); pass e.g. ``{"processingTime": "30 seconds"}`` to run continuously.
     """
     trigger = trigger or {"availableNow": True}
@@ -233,7 +252,7 @@ def start_daily_results(
         if result in ("avg", "count"):
             queries.append(_start_totals(valid, result, out_dir, checkpoint, trigger, kafka_servers))
         else:
-            queries.append(_start_ranked(valid, result, out_dir, checkpoint, trigger, kafka_servers))
+            queries.append(_start_ranked(valid, result, out_dir, checkpoint, trigger, kafka_servers, keep_counts))
     return queries
 
 
@@ -250,9 +269,11 @@ def run_daily_results(
     checkpoint_dir: str,
     results=RESULTS,
     max_files_per_trigger: int | None = None,
+    keep_counts: bool = False,
 ) -> None:
     """Process every message that has arrived in ``topic_dir`` and stop."""
-    finish(start_daily_results(read_message_stream(spark, topic_dir, max_files_per_trigger), out_dir, checkpoint_dir, results))
+    messages = read_message_stream(spark, topic_dir, max_files_per_trigger)
+    finish(start_daily_results(messages, out_dir, checkpoint_dir, results, keep_counts=keep_counts))
 
 
 def read_updates(spark: SparkSession, out_dir: str, result: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import Counter
 import os
 
 from pedalcast.operators import stations
-from pedalcast.streaming.daily import StationCounts
+from pedalcast.streaming.daily import StationCounts, leading_stations
 
 SCHEMA = "day string, station string, n long, last_append_date date"
 
@@ -31,6 +31,16 @@ def test_batch_rewrites_only_its_days_and_can_be_retried(spark, scratch_dir):
     assert len(folders) <= 2 * 3 + 2
 
 
+def test_ranking_hands_on_no_more_than_the_leading_stations(spark, scratch_dir):
+    path, first = f"{scratch_dir}/leading", [("d1", f"S{i}", 10 - i, None) for i in range(9)] + [("d2", "A", 5, None)]
+    assert _rows(leading_stations(spark.createDataFrame(first, SCHEMA), path, 0, 2)) == [("d1", "S0", 10), ("d1", "S1", 9), ("d2", "A", 5)]
+    # S8 passes all others; S2 draws level with S0, whose name is smaller.
+    second = spark.createDataFrame([("d1", "S8", 12, None), ("d1", "S2", 10, None)], SCHEMA)
+    for _ in range(2):
+        assert _rows(leading_stations(second, path, 1, 2)) == [("d1", "S0", 10), ("d1", "S8", 12)]
+        assert _rows(spark.read.parquet(f"{path}/1")) == [("d1", "S0", 10), ("d1", "S8", 12), ("d2", "A", 5)]
+
+
 def test_summaries_keep_their_error_with_more_stations_than_they_track(spark):
     visits = [(f"2023-10-0{1 + i % 3}", f"rare {i}") for i in range(6000)]
     visits += [(f"2023-10-0{1 + i % 3}", name) for name, n in (("A", 1500), ("B", 1200), ("C", 900)) for i in range(n)]
