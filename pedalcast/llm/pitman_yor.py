@@ -47,10 +47,17 @@ def token_pairs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.nda
     for counts, _, hashes in word_hashes([(x or "").encode() for x in texts], caseless=True):
         sizes.append(counts + 1)
         tokens.append(np.insert(hashes, np.cumsum(counts), _END))
-    names, word = np.unique(np.concatenate(tokens), return_inverse=True)
+    # Searching the names takes a third of the memory of np.unique's return_inverse.
+    names = np.unique(np.concatenate(tokens))
+    word = np.concatenate([np.searchsorted(names, x).astype(np.int32) for x in tokens])
     return np.concatenate(sizes), names, word, np.roll(word, 1)  # the last token is an end
 
 
+def _numbered(names: np.ndarray, word: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """One number per pair, in order of the word and then of the one before it."""
+    return np.multiply(word, len(names), dtype=np.int64) + before
+
+
 def reseat(customers: np.ndarray, open_weight: np.ndarray, discount: float, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """Seat each dish's customers anew: tables, and the log weight of the seating.
 
@@ -96,15 +103,35 @@ def _values(cells: pd.Series, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(cells), kind)
 
 
+def _packed(contexts: np.ndarray) -> bytes:
+    """Contexts in less space, as most are frequent words: each distinct one once, and the place of every one.
+
+    The places' bytes are apart, lowest first, since the high ones are zero and compress to nothing."""
+    distinct, places = np.unique(contexts, return_inverse=True)
+    return np.uint64(len(distinct)).tobytes() + distinct.tobytes() + places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(cell: bytes) -> np.ndarray:
+    size = int(np.frombuffer(cell, np.uint64, 1)[0])
+    places = np.frombuffer(cell, np.uint8, offset=8 + 8 * size).reshape(4, -1)
+    return np.frombuffer(cell, np.uint64, size, 8)[np.ascontiguousarray(places.T).view("<u4").ravel()]
+
+
+def _contexts(cells: pd.Series) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *map(_unpacked, cells)])
+
+
 def _cells(edges: np.ndarray, names: np.ndarray, by_name: dict[str, np.ndarray], by_pair: dict[str, np.ndarray] | None = None) -> pd.DataFrame:
-    """Sorted names and what belongs to them, cut by part; ``by_pair`` has ``by_name["sizes"]`` values per name."""
+    """Sorted names and what belongs to them, cut by part; ``by_pair`` has ``by_name["sizes"]`` values per name.
+
+    ``contexts`` are packed."""
     cuts = np.searchsorted(names, edges)
     split = {k: np.split(x, cuts) for k, x in {"names": names, **by_name}.items()}
     if by_pair:
         ends = np.concatenate([[0], np.cumsum(by_name["sizes"], dtype=np.int64)])[cuts]
         split |= {k: np.split(x, ends) for k, x in by_pair.items()}
     filled = [i for i, x in enumerate(split["names"]) if len(x)]
-    return pd.DataFrame({"part": filled, **{k: [x[i].tobytes() for i in filled] for k, x in split.items()}})
+    return pd.DataFrame({"part": filled, **{k: [_packed(x[i]) if k == "contexts" else x[i].tobytes() for i in filled] for k, x in split.items()}})
 
 
 def _edges(parts: int) -> np.ndarray:
@@ -117,13 +144,13 @@ def _count(docs: DataFrame, text: str, edges: np.ndarray) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             _, names, word, before = token_pairs(batch["text"].tolist())
-            pairs, counts = np.unique(word * len(names) + before, return_counts=True)
+            pairs, counts = np.unique(_numbered(names, word, before), return_counts=True)
             sizes = np.bincount(pairs // max(len(names), 1), minlength=len(names)).astype(np.int32)
             yield _cells(edges, names, {"sizes": sizes}, {"contexts": names[pairs % max(len(names), 1)], "counts": counts.astype(np.int32)})
 
     def merge(group: tuple, cells: pd.DataFrame) -> pd.DataFrame:
         words = np.repeat(_values(cells["names"], np.uint64), _values(cells["sizes"], np.int32))
-        contexts = _values(cells["contexts"], np.uint64)
+        contexts = _contexts(cells["contexts"])
         order = np.lexsort((contexts, words))
         words, contexts = words[order], contexts[order]
         first = np.flatnonzero(np.r_[True, (words[1:] != words[:-1]) | (contexts[1:] != contexts[:-1])])
@@ -131,11 +158,11 @@ def _count(docs: DataFrame, text: str, edges: np.ndarray) -> DataFrame:
         (names, word), contexts, once = np.unique(words[first], return_inverse=True), contexts[first], counts == 1
         kinds = np.bincount(word)  # contexts per word: its customers at the parent, at least
         columns = [
-            names, np.bincount(word, counts).astype(np.int64), np.bincount(word[once], minlength=len(names)).astype(np.int32), contexts[once],
-            np.bincount(word[~once], minlength=len(names)).astype(np.int32), contexts[~once], counts[~once],
+            names, np.bincount(word, counts).astype(np.int64), np.bincount(word[once], minlength=len(names)).astype(np.int32), _packed(contexts[once]),
+            np.bincount(word[~once], minlength=len(names)).astype(np.int32), _packed(contexts[~once]), counts[~once],
         ]
         facts = [counts.sum(), len(names), once.sum(), (counts == 2).sum(), (kinds == 1).sum(), (kinds == 2).sum()]
-        return pd.DataFrame([[group[0], *(x.tobytes() for x in columns), *map(int, facts)]])
+        return pd.DataFrame([[group[0], *(x if isinstance(x, bytes) else x.tobytes() for x in columns), *map(int, facts)]])
 
     cells = docs.select(F.col(text).alias("text")).mapInPandas(count, "part int, names binary, sizes binary, contexts binary, counts binary")
     return cells.groupBy("part").applyInPandas(merge, ", ".join([_TABLE, *(f"{x} long" for x in _FACTS)]))
@@ -168,7 +195,7 @@ def _seat(table: DataFrame, sums: DataFrame, model: PitmanYor, samples: int) ->
 
     def seat(group: tuple, known: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
         ones, sizes, counts = _values(known["ones"], np.int32), _values(known["sizes"], np.int32), _values(known["counts"], np.int64)
-        word, (contexts, context) = np.repeat(np.arange(len(sizes)), sizes), np.unique(_values(known["contexts"], np.uint64), return_inverse=True)
+        word, (contexts, context) = np.repeat(np.arange(len(sizes)), sizes), np.unique(_contexts(known["contexts"]), return_inverse=True)
         tables, mean, now = np.ones(len(counts)), np.ones(len(counts)), None
         if len(sums) and len(counts):
             rng, mean = np.random.default_rng(group[0]), np.zeros(len(counts))
@@ -206,7 +233,7 @@ def fit(docs: DataFrame, text: str = "text") -> PitmanYor:
     def send_ones(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for cell in batch["one_contexts"]:
-                names, tables = np.unique(np.frombuffer(cell, np.uint64), return_counts=True)
+                names, tables = np.unique(_unpacked(cell), return_counts=True)
                 yield _cells(edges, names, {"tables": tables.astype(float)}).assign(sender=0, total=0.0)
 
     no_tables = table.select("part", "names", F.lit(None).cast("binary").alias("tables"))
@@ -246,7 +273,7 @@ def score(docs: DataFrame, model: PitmanYor, key: str = "doc_id", text: str = "t
 
     def ask(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         _, names, word, before = token_pairs(rows["text"].tolist())
-        pairs = np.unique(word * len(names) + before)
+        pairs = np.unique(_numbered(names, word, before))
         sizes = np.bincount(pairs // len(names), minlength=len(names)).astype(np.int32)
         return _cells(edges, names, {"sizes": sizes}, {"contexts": names[pairs % len(names)]}).assign(block=group[0])
 
@@ -256,8 +283,8 @@ def score(docs: DataFrame, model: PitmanYor, key: str = "doc_id", text: str = "t
         # Each with a last entry for words and pairs that are not known.
         chances = np.r_[model.known_word(ones + np.bincount(word, seats, len(ones))), model.new_word()]
         totals, tables = np.r_[_values(known["totals"], np.int64), 0], np.r_[_values(known["tables"], np.float64), 0]
-        once = _pair_keys(np.repeat(names, ones), _values(known["one_contexts"], np.uint64))
-        keys = np.r_[once, _pair_keys(names[word], _values(known["contexts"], np.uint64))]
+        once = _pair_keys(np.repeat(names, ones), _contexts(known["one_contexts"]))
+        keys = np.r_[once, _pair_keys(names[word], _contexts(known["contexts"]))]
         order = np.argsort(keys)
         keys, own = keys[order], np.r_[np.r_[np.full(len(once), 1 - discount), _values(known["counts"], np.int64) - discount * seats][order], 0]
 
@@ -269,14 +296,15 @@ def score(docs: DataFrame, model: PitmanYor, key: str = "doc_id", text: str = "t
         for row in asked.itertuples():
             wanted = np.frombuffer(row.names, np.uint64)
             at = places(names, wanted)
-            pairs = _pair_keys(np.repeat(wanted, np.frombuffer(row.sizes, np.int32)), np.frombuffer(row.contexts, np.uint64))
+            pairs = _pair_keys(np.repeat(wanted, np.frombuffer(row.sizes, np.int32)), _unpacked(row.contexts))
             found = chances[at].astype(np.float32), totals[at], tables[at].astype(np.float32), own[places(keys, pairs)].astype(np.float32)
             out.append((row.block, group[0], *(x.tobytes() for x in found)))
         return pd.DataFrame(out, columns=["block", "part", "chances", "totals", "tables", "own"])
 
     def total(group: tuple, rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         sizes, names, word, before = token_pairs(rows["text"].tolist())
-        pair, answers = np.unique(word * len(names) + before, return_inverse=True)[1], answers.sort_values("part")
+        pairs, answers = _numbered(names, word, before), answers.sort_values("part")
+        pair = np.searchsorted(np.unique(pairs), pairs)
         chances, tables, own = (_values(answers[x], np.float32).astype(float) for x in ("chances", "tables", "own"))
         totals = _values(answers["totals"], np.int64)  # a word is as often a context as it occurs
         passed_on = STRENGTH + discount * tables

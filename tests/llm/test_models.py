@@ -2,6 +2,8 @@
 
 import itertools
 import random
+import tracemalloc
+import zlib
 
 import numpy as np
 import pytest
@@ -86,6 +88,30 @@ def test_language_model_is_a_distribution(spark, rows):
     assert found[8].score < min(found[i].score for i in range(1, 8)) and pairs.sum() < 1
 
 
+def test_contexts_are_packed_in_less_space():
+    draw = np.random.default_rng(7)
+    names = draw.integers(0, 1 << 63, 3000, np.uint64)
+    for contexts in (names[draw.integers(0, 3000, 100_000)], names, names[:1], names[:0]):
+        assert np.array_equal(pitman_yor._unpacked(pitman_yor._packed(contexts)), contexts)
+    cell = pitman_yor._packed(names[draw.integers(0, 3000, 100_000)])
+    assert len(zlib.compress(cell)) < 100_000 * 8 / 3
+
+
+def test_counting_words_takes_little_memory():
+    # 1.5 million made-up words; the tokens alone take 12 MB.
+    draw = np.random.default_rng(8)
+    texts = [" ".join(f"w{i}" for i in draw.zipf(1.3, 1000) % 100_000) for _ in range(1500)]
+    pitman_yor.token_pairs(texts[:1])
+    tracemalloc.start()
+    try:
+        _, names, word, before = pitman_yor.token_pairs(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(word) == len(before) == 1500 * 1001 and np.array_equal(np.unique(word), np.arange(len(names)))
+    assert peak < 75e6
+
+
 def test_language_model_follows_the_previous_word(rows):
     # 300 made-up words, each always followed by the same other one.
     texts = [f"a{i} b{i}" for i in range(300) for _ in range(20)]
