@@ -27,13 +27,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.llm.word_hashes import mix, word_hashes
-from pedalcast.session import work_dir
+from pedalcast.session import early_shuffle_cleanup, work_dir
 
 ROUNDS, SWEEPS, SAMPLES = 3, 3, 5
 STRENGTH = 1.0
 #: Text in a block to score, and counts in a part of the model, on average: what one task holds.
 BLOCK_BYTES = 12_000_000
 PART_PAIRS = 1_000_000
+#: Texts are scored in so many turns, each with the shuffles of its own blocks alone.
+TURNS = 3
 
 _END = np.uint64(0xA0761D6478BD642F)
 _TABLE = "part int, names binary, totals binary, ones binary, one_contexts binary, sizes binary, contexts binary, counts binary"
@@ -41,15 +43,25 @@ _FACTS = ("tokens", "words", "pairs_once", "pairs_twice", "words_once", "words_t
 _SENT = "part int, sender int, names binary, tables binary, total double"
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Like np.unique, whose hash table takes ten times as long on millions of numbers."""
+    values = np.sort(values)
+    first = np.ones(len(values), bool)
+    first[1:] = values[1:] != values[:-1]
+    return values[first]
+
+
 def token_pairs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Tokens per text, the distinct tokens' hashes, and the places there of each token and the one before it."""
-    sizes, tokens = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    sizes, places, known = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.uint64)]
     for counts, _, hashes in word_hashes([(x or "").encode() for x in texts], caseless=True):
         sizes.append(counts + 1)
-        tokens.append(np.insert(hashes, np.cumsum(counts), _END))
-    # Searching the names takes a third of the memory of np.unique's return_inverse.
-    names = np.unique(np.concatenate(tokens))
-    word = np.concatenate([np.searchsorted(names, x).astype(np.int32) for x in tokens])
+        # Only the distinct tokens of each stretch are looked up among all.
+        place, distinct = pd.factorize(np.insert(hashes, np.cumsum(counts), _END))
+        places.append(place.astype(np.int32))
+        known.append(distinct)
+    names = _distinct(np.concatenate(known))
+    word = np.concatenate([np.searchsorted(names, x).astype(np.int32)[place] for x, place in zip(known, places)])
     return np.concatenate(sizes), names, word, np.roll(word, 1)  # the last token is an end
 
 
@@ -215,18 +227,19 @@ def _seat(table: DataFrame, sums: DataFrame, model: PitmanYor, samples: int) ->
     return known.groupBy("part").cogroup(sums.where("sender >= 0").groupBy("part")).applyInPandas(seat, _SENT)
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    with early_shuffle_cleanup(rows.sparkSession):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def fit(docs: DataFrame, text: str = "text") -> PitmanYor:
     """Count all texts of ``docs`` and seat their words."""
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     parts = max(1, size // 20 // PART_PAIRS)
     edges, path = _edges(parts), work_dir(spark, "pitman-yor")
-
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{path}/{name}")
-        return spark.read.schema(rows.schema).parquet(f"{path}/{name}")
-
-    table = stored(_count(docs, text, edges), "counts")
+    table = _stored(_count(docs, text, edges), f"{path}/counts")
     tokens, words, *ones_twos = (x or 0 for x in table.agg(*map(F.sum, _FACTS)).first())
     discounts = tuple(min(0.95, max(0.05, one / max(one + 2 * two, 1))) for one, two in (ones_twos[:2], ones_twos[2:]))
 
@@ -237,14 +250,14 @@ def fit(docs: DataFrame, text: str = "text") -> PitmanYor:
                 yield _cells(edges, names, {"tables": tables.astype(float)}).assign(sender=0, total=0.0)
 
     no_tables = table.select("part", "names", F.lit(None).cast("binary").alias("tables"))
-    bars = stored(_add_up(table.select("one_contexts").mapInPandas(send_ones, _SENT), no_tables).where("sender < 0"), "bars")
+    bars = _stored(_add_up(table.select("one_contexts").mapInPandas(send_ones, _SENT), no_tables).where("sender < 0"), f"{path}/bars")
     model, sums = PitmanYor(path, parts, tokens, words, discounts, 0.0), bars
     for step in range(ROUNDS + 1):
         last = step == ROUNDS
-        seats = stored(_seat(table, sums, model, SAMPLES if last else 1), "seats" if last else f"seats-{step}")
+        seats = _stored(_seat(table, sums, model, SAMPLES if last else 1), f"{path}/seats" if last else f"{path}/seats-{step}")
         model = PitmanYor(path, parts, tokens, words, discounts, seats.agg(F.sum("total")).first()[0] or 0.0)
         sums = _add_up(seats.where("sender >= 0"), bars)
-    stored(sums.where("sender < 0"), "tables")
+    _stored(sums.where("sender < 0"), f"{path}/tables")
     return model
 
 
@@ -267,13 +280,15 @@ def score(docs: DataFrame, model: PitmanYor, key: str = "doc_id", text: str = "t
     """
     edges, words, tokens, discount = _edges(model.parts), model.words, model.tokens, model.discounts[0]
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    block = F.pmod(F.xxhash64(key, text), F.lit(max(1, size // BLOCK_BYTES))).cast("int")
+    spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "pitman-yor-scores")
+    n_blocks = max(1, size // BLOCK_BYTES)
+    block = F.pmod(F.xxhash64(key, text), F.lit(n_blocks)).cast("int")
     # Both uses below need the texts dealt out by block, so Spark shuffles them once.
     blocks = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), block.alias("block"))
 
     def ask(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         _, names, word, before = token_pairs(rows["text"].tolist())
-        pairs = np.unique(_numbered(names, word, before))
+        pairs = _distinct(_numbered(names, word, before))
         sizes = np.bincount(pairs // len(names), minlength=len(names)).astype(np.int32)
         return _cells(edges, names, {"sizes": sizes}, {"contexts": names[pairs % len(names)]}).assign(block=group[0])
 
@@ -284,12 +299,15 @@ def score(docs: DataFrame, model: PitmanYor, key: str = "doc_id", text: str = "t
         chances = np.r_[model.known_word(ones + np.bincount(word, seats, len(ones))), model.new_word()]
         totals, tables = np.r_[_values(known["totals"], np.int64), 0], np.r_[_values(known["tables"], np.float64), 0]
         once = _pair_keys(np.repeat(names, ones), _contexts(known["one_contexts"]))
+        own = np.r_[np.full(len(once), 1 - discount, np.float32), (_values(known["counts"], np.int64) - discount * seats).astype(np.float32)]
         keys = np.r_[once, _pair_keys(names[word], _contexts(known["contexts"]))]
         order = np.argsort(keys)
-        keys, own = keys[order], np.r_[np.r_[np.full(len(once), 1 - discount), _values(known["counts"], np.int64) - discount * seats][order], 0]
+        keys, own = keys[order], np.r_[own[order], np.float32(0)]
+        del once, order, seats, word
 
         def places(sorted_: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-            at = np.searchsorted(sorted_, wanted)
+            at, order = np.empty(len(wanted), np.int64), np.argsort(wanted)
+            at[order] = np.searchsorted(sorted_, wanted[order])  # five times as fast in order
             return np.where(np.r_[sorted_, np.uint64(0)][at] == wanted, at, len(sorted_))
 
         out = []
@@ -297,15 +315,16 @@ def score(docs: DataFrame, model: PitmanYor, key: str = "doc_id", text: str = "t
             wanted = np.frombuffer(row.names, np.uint64)
             at = places(names, wanted)
             pairs = _pair_keys(np.repeat(wanted, np.frombuffer(row.sizes, np.int32)), _unpacked(row.contexts))
-            found = chances[at].astype(np.float32), totals[at], tables[at].astype(np.float32), own[places(keys, pairs)].astype(np.float32)
+            found = chances[at].astype(np.float32), totals[at], tables[at].astype(np.float32), own[places(keys, pairs)]
             out.append((row.block, group[0], *(x.tobytes() for x in found)))
         return pd.DataFrame(out, columns=["block", "part", "chances", "totals", "tables", "own"])
 
     def total(group: tuple, rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         sizes, names, word, before = token_pairs(rows["text"].tolist())
         pairs, answers = _numbered(names, word, before), answers.sort_values("part")
-        pair = np.searchsorted(np.unique(pairs), pairs)
+        pair, distinct = pd.factorize(pairs)
         chances, tables, own = (_values(answers[x], np.float32).astype(float) for x in ("chances", "tables", "own"))
+        own[np.argsort(distinct)] = own.copy()  # answers are in order of the pairs
         totals = _values(answers["totals"], np.int64)  # a word is as often a context as it occurs
         passed_on = STRENGTH + discount * tables
         scores = np.log10((own[pair] + passed_on[before] * chances[word]) / (STRENGTH + totals[before]))
@@ -315,12 +334,16 @@ def score(docs: DataFrame, model: PitmanYor, key: str = "doc_id", text: str = "t
             "base_score": np.add.reduceat(np.log10((counts + 1) / (tokens + words + 1)), starts), "score": np.add.reduceat(scores, starts),
         })
 
-    asked = blocks.groupBy("block").applyInPandas(ask, "part int, names binary, sizes binary, contexts binary, block int")
-    answers = asked.groupBy("part").cogroup(_known(docs.sparkSession, model).groupBy("part")).applyInPandas(
-        answer, "block int, part int, chances binary, totals binary, tables binary, own binary"
-    )
-    kind = docs.schema[key].dataType.simpleString()
-    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
-        total, f"key {kind}, n_tokens long, n_known long, base_score double, score double"
-    )
-    return scored.withColumnRenamed("key", key)
+    kind, turns, paths = docs.schema[key].dataType.simpleString(), min(TURNS, n_blocks), []
+    for turn in range(turns):
+        some = blocks.where(F.col("block") % turns == turn)
+        asked = some.groupBy("block").applyInPandas(ask, "part int, names binary, sizes binary, contexts binary, block int")
+        answers = asked.groupBy("part").cogroup(_known(spark, model).groupBy("part")).applyInPandas(
+            answer, "block int, part int, chances binary, totals binary, tables binary, own binary"
+        )
+        scored = some.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
+            total, f"key {kind}, n_tokens long, n_known long, base_score double, score double"
+        )
+        paths.append(f"{folder}/{turn}")
+        _stored(scored, paths[-1])
+    return spark.read.schema(scored.schema).parquet(*paths).withColumnRenamed("key", key)

@@ -1,7 +1,9 @@
 """Learned operators: held-out accuracy on small made-up texts, and sums of probabilities."""
 
 import itertools
+import os
 import random
+import time
 import tracemalloc
 import zlib
 
@@ -136,6 +138,34 @@ def test_language_model_scores_the_same_in_many_parts(rows, monkeypatch):
     assert found[0][1] == pytest.approx(found[1][1], abs=0.1)
 
 
+def test_language_model_leaves_no_shuffle_files(spark, rows):
+    draw = np.random.default_rng(9)
+    docs = rows([" ".join(f"w{i}" for i in draw.integers(0, 5000, 100)) for _ in range(500)])
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffles():
+        return {x for x in disk.getAllFiles().mkString("\n").split("\n") if x.endswith(".data")}
+
+    before = shuffles()
+    assert pitman_yor.score(docs, pitman_yor.fit(docs)).count() == 500
+    for _ in range(50):  # Spark deletes them in the background
+        left = sum(os.path.getsize(x) for x in shuffles() - before if os.path.exists(x))
+        if left < 20_000:
+            break
+        time.sleep(0.2)
+    assert left < 20_000  # single rows of sums; the counts alone take 300 KB
+
+
+def test_language_model_scores_the_same_in_turns(rows, monkeypatch):
+    pick = random.Random(10)
+    docs = rows([sentence(pick, "en", 20) for _ in range(60)] + [None, ""])
+    model, found = pitman_yor.fit(docs), []
+    for size in (pitman_yor.BLOCK_BYTES, 500):
+        monkeypatch.setattr(pitman_yor, "BLOCK_BYTES", size)
+        found.append([tuple(r) for r in pitman_yor.score(docs, model).orderBy("doc_id").collect()])
+    assert len(found[0]) == 62 and found[0] == [pytest.approx(x) for x in found[1]]
+
+
 def test_empty_tables(rows):
     empty = rows(["x"]).where("false")
     assert pitman_yor.score(empty, pitman_yor.fit(empty)).count() == 0
