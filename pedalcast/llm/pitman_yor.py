@@ -34,8 +34,8 @@ STRENGTH = 1.0
 #: Text in a block to score, and counts in a part of the model, on average: what one task holds.
 BLOCK_BYTES = 12_000_000
 PART_PAIRS = 1_000_000
-#: Texts are scored in so many turns, each with the shuffles of its own blocks alone.
-TURNS = 3
+#: Texts are scored in up to so many turns, each with the shuffles of its own blocks alone, and so many blocks at least.
+TURNS, TURN_BLOCKS = 3, 8
 
 _END = np.uint64(0xA0761D6478BD642F)
 _TABLE = "part int, names binary, totals binary, ones binary, one_contexts binary, sizes binary, contexts binary, counts binary"
@@ -334,7 +334,7 @@ def score(docs: DataFrame, model: PitmanYor, key: str = "doc_id", text: str = "t
             "base_score": np.add.reduceat(np.log10((counts + 1) / (tokens + words + 1)), starts), "score": np.add.reduceat(scores, starts),
         })
 
-    kind, turns, paths = docs.schema[key].dataType.simpleString(), min(TURNS, n_blocks), []
+    kind, turns, paths = docs.schema[key].dataType.simpleString(), min(TURNS, max(1, n_blocks // TURN_BLOCKS)), []
     for turn in range(turns):
         some = blocks.where(F.col("block") % turns == turn)
         asked = some.groupBy("block").applyInPandas(ask, "part int, names binary, sizes binary, contexts binary, block int")

@@ -160,7 +160,7 @@ def test_language_model_scores_the_same_in_turns(rows, monkeypatch):
     pick = random.Random(10)
     docs = rows([sentence(pick, "en", 20) for _ in range(60)] + [None, ""])
     model, found = pitman_yor.fit(docs), []
-    for size in (pitman_yor.BLOCK_BYTES, 500):
+    for size in (pitman_yor.BLOCK_BYTES, 200):
         monkeypatch.setattr(pitman_yor, "BLOCK_BYTES", size)
         found.append([tuple(r) for r in pitman_yor.score(docs, model).orderBy("doc_id").collect()])
     assert len(found[0]) == 62 and found[0] == [pytest.approx(x) for x in found[1]]
