@@ -1,8 +1,11 @@
 """Duplicate search and sharding against brute force over small made-up texts."""
 
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from pedalcast.llm import decontamination, sharding, simhash_dedup, substring_dedup, syncmers
@@ -43,6 +46,29 @@ def test_cuts_exactly_the_repeated_passages(rows, texts, block_bytes, monkeypatc
         assert gone == {k for a, n in zip(found[i].factor_start, found[i].factor_words) for k in range(a, a + n)}
 
 
+def test_search_for_repeated_passages_takes_little_memory():
+    # 1.5 million made-up words in 1500 texts, of which the last repeats the first; the hashes of all passages take 12 MB.
+    draw = np.random.default_rng(9)
+    texts = [" ".join(f"w{i}" for i in draw.integers(0, 100_000, 1000)) for _ in range(1499)]
+    texts = pd.Series([*texts, texts[0]])
+    nothing_earlier = pd.DataFrame({"n": [], "repeated": [], "sources": []})
+
+    def peak(step, *args):
+        step(*args)  # what stays in memory for later calls is not counted
+        tracemalloc.start()
+        try:
+            return step(*args), tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    hashes, most = peak(substring_dedup.passage_hashes, texts, 20)
+    assert len(hashes) == 1499 * 981 and (np.diff(hashes) > 0).all() and most < 60e6
+    found, most = peak(substring_dedup.factors, texts, 20, nothing_earlier, 3)
+    assert [x.tolist() for x in found[2:]] == [[1_499_000], [1_500_000], [3]] and most < 85e6
+    (repeated, blocks), most = peak(substring_dedup.first_blocks, np.r_[hashes, hashes[:2]], np.r_[np.full(len(hashes), 4, np.int32), np.int32([5, 5])])
+    assert np.flatnonzero(repeated).tolist() == [len(hashes), len(hashes) + 1] and blocks.tolist() == [4, 4] and most < 50e6
+
+
 def test_near_duplicate_groups(rows, texts):
     found = simhash_dedup.near_duplicates(rows(texts), shingle=3, radius=3).collect()
     prints = {row.doc_id: row.fingerprint for row in found}
